@@ -46,7 +46,18 @@ class Bulletins:
 
     @cached_property
     def page_bodies(self) -> DataFrame:
-        return X.snapshot_bodies(self.pages)
+        """snapshot_id, source_id, fetched_at, body_key of every page.
+
+        Checkpointed when shared: every per-snapshot output joins it, and building it
+        reads and hashes the bodies, which should happen once.
+        """
+        index = X.snapshot_bodies(self.pages)
+        return materialize(index) if self.shared else index
+
+    @cached_property
+    def body_keys(self) -> DataFrame:
+        """The distinct page bodies, as keys only."""
+        return self.page_bodies.select(BODY).distinct()
 
     # -- cells, tables, records ------------------------------------------------------
     @cached_property
@@ -101,7 +112,7 @@ class Bulletins:
     @cached_property
     def body_rejects(self) -> DataFrame:
         return R.body_rejects(
-            self.stats, self.ordinals, self.records, self.pairs, self.bodies.select(BODY), self.layout
+            self.stats, self.ordinals, self.records, self.pairs, self.body_keys, self.layout
         )
 
     @cached_property

@@ -23,11 +23,6 @@ def _types_path(path: str) -> str:
     return path.rstrip("/") + "/" + TYPES_FOLDER
 
 
-def _missing(exc: AnalysisException) -> bool:
-    cls = exc.getCondition() if hasattr(exc, "getCondition") else exc.getErrorClass()
-    return cls == "PATH_NOT_FOUND" or "Path does not exist" in str(exc)
-
-
 def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The stored rows in ``schema``'s types, or None when the target does not exist.
 
@@ -35,11 +30,11 @@ def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     column as short), so files are read as written and cast up.  Errors other than a
     missing path propagate.
     """
+    if not target_exists(spark, path):
+        return None
     try:
         stored = spark.read.parquet(path)
     except AnalysisException as exc:
-        if _missing(exc):
-            return None
         if "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)
         raise
@@ -47,24 +42,18 @@ def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def target_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a target folder exists; only a missing path counts as absent."""
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except AnalysisException as exc:
-        if _missing(exc):
-            return False
-        raise
+    """Whether a target folder exists, asked of its file system (errors propagate)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
 
 
 def stored_types(spark: SparkSession, path: str) -> list[tuple[str, str]] | None:
     """The storage types recorded when the target was created, or None if none were."""
-    try:
-        text = spark.read.text(_types_path(path)).collect()
-    except AnalysisException as exc:
-        if _missing(exc):
-            return None
-        raise
+    if not target_exists(spark, _types_path(path)):
+        return None
+    text = spark.read.text(_types_path(path)).collect()
     if not text:
         return None
     return [tuple(x) for x in json.loads(text[0][0])]
