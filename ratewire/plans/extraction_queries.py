@@ -370,3 +370,17 @@ def stored_vs_published(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("matches", F.lit(False)).alias("matches"),
     )
 
+
+
+def quarantine_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined snapshots per publisher, reason and fetch month, to see which breaks grow."""
+    from ratewire.functions.text import utc_month
+
+    b = bulletins(spark, tables_dir)
+    snaps = read_table(spark, tables_dir, "page_snapshots").select("snapshot_id", "fetched_at")
+    return (
+        b.rejects()
+        .join(snaps, "snapshot_id")
+        .groupBy("source_id", "reason", utc_month("fetched_at").alias("month"))
+        .agg(F.count(F.lit(1)).alias("snapshots"))
+    )

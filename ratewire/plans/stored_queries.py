@@ -330,3 +330,25 @@ def source_freshness(
     return j.select(
         "source_id", "last_fetch", "last_period", "stored_max", "stored_other", behind.alias("months_behind")
     )
+
+
+def publisher_rate_spread(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Each stored maximum rate against the median of all publishers for that month and segment.
+
+    Medians come from one approximate-percentile aggregate per (period, segment), joined
+    back to the stored rows; ``deviation`` is the rate minus that median.
+    """
+    d = _t(spark, tables_dir, "loaded_max_rates").distinct()
+    medians = d.groupBy("period", "segment").agg(
+        F.percentile_approx(F.col("max_rate").cast("double"), 0.5, accuracy).alias("median_rate"),
+        F.countDistinct("source_id").alias("publishers"),
+    )
+    return d.join(medians, ["period", "segment"]).select(
+        "source_id",
+        "segment",
+        "period",
+        F.col("max_rate").cast("double").alias("max_rate"),
+        "median_rate",
+        "publishers",
+        (F.col("max_rate").cast("double") - F.col("median_rate")).alias("deviation"),
+    )
