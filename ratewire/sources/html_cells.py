@@ -47,52 +47,52 @@ class _CellScanner(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
+        # Open elements as (tag, payload); cells and tables also have their own stacks so
+        # text handling never walks the whole element stack.
         self.stack: list[tuple[str, object]] = []
         self.open_tables: list[int] = []
+        self.open_cells: list[list[str]] = []
+        self.silent = 0
         self.cells_per_table: list[int] = []
         self.pending: list[str] = []
         self.rows: list[tuple[int, int, str | None, str]] = []
 
     # -- text -------------------------------------------------------------------------
     def _flush_text(self) -> None:
-        if not self.pending:
-            return
         fragment = "".join(self.pending).strip()
         self.pending = []
-        if not fragment:
-            return
-        if any(tag in SILENT_ELEMENTS for tag, _ in self.stack):
-            return
-        for tag, payload in self.stack:
-            if tag == "td":
-                payload[2].append(fragment)
+        if fragment:
+            for fragments in self.open_cells:
+                fragments.append(fragment)
 
     def handle_data(self, data: str) -> None:
-        self.pending.append(data)
+        # Text outside every cell, or inside a script or style, is never page text.
+        if self.open_cells and not self.silent:
+            self.pending.append(data)
+
+    def _boundary(self) -> None:
+        if self.pending:
+            self._flush_text()
 
     def handle_comment(self, data: str) -> None:
-        self._flush_text()
+        self._boundary()
 
     def handle_decl(self, decl: str) -> None:
-        self._flush_text()
+        self._boundary()
 
     def handle_pi(self, data: str) -> None:
-        self._flush_text()
+        self._boundary()
 
     def unknown_decl(self, data: str) -> None:
-        self._flush_text()
+        self._boundary()
 
     # -- elements ---------------------------------------------------------------------
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._flush_text()
+        if self.pending:
+            self._flush_text()
         if tag in VOID_ELEMENTS:
             return
-        if tag == "table":
-            table_idx = len(self.cells_per_table)
-            self.cells_per_table.append(0)
-            self.open_tables.append(table_idx)
-            self.stack.append((tag, table_idx))
-        elif tag == "td":
+        if tag == "td":
             colspan = None
             for name, value in attrs:
                 if name == "colspan":
@@ -101,8 +101,17 @@ class _CellScanner(HTMLParser):
             for table_idx in self.open_tables:
                 owners.append((table_idx, self.cells_per_table[table_idx]))
                 self.cells_per_table[table_idx] += 1
-            self.stack.append((tag, (owners, colspan, [])))
+            fragments: list[str] = []
+            self.open_cells.append(fragments)
+            self.stack.append((tag, (owners, colspan, fragments)))
+        elif tag == "table":
+            table_idx = len(self.cells_per_table)
+            self.cells_per_table.append(0)
+            self.open_tables.append(table_idx)
+            self.stack.append((tag, table_idx))
         else:
+            if tag in SILENT_ELEMENTS:
+                self.silent += 1
             self.stack.append((tag, None))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -111,25 +120,31 @@ class _CellScanner(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        self._flush_text()
-        for depth in range(len(self.stack) - 1, -1, -1):
-            if self.stack[depth][0] == tag:
-                while len(self.stack) > depth:
-                    self._close(*self.stack.pop())
+        if self.pending:
+            self._flush_text()
+        stack = self.stack
+        for depth in range(len(stack) - 1, -1, -1):
+            if stack[depth][0] == tag:
+                while len(stack) > depth:
+                    self._close(*stack.pop())
                 return
 
     def _close(self, tag: str, payload: object) -> None:
-        if tag == "table":
-            self.open_tables.pop()
-        elif tag == "td":
+        if tag == "td":
             owners, colspan, fragments = payload
+            self.open_cells.pop()
             text = "".join(fragments)
             for table_idx, cell_idx in owners:
                 self.rows.append((table_idx, cell_idx, colspan, text))
+        elif tag == "table":
+            self.open_tables.pop()
+        elif tag in SILENT_ELEMENTS:
+            self.silent -= 1
 
     def finish(self) -> list[tuple[int, int, str | None, str]]:
         self.close()
-        self._flush_text()
+        if self.pending:
+            self._flush_text()
         while self.stack:
             self._close(*self.stack.pop())
         return self.rows
