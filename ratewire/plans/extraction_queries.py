@@ -321,19 +321,19 @@ def layout_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def charset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per publisher, pages whose declared charset is missing or contradicts the bytes."""
+    """Per publisher, pages whose declared charset is missing or contradicts the bytes.
+
+    The declared charset is the content type's text after ``charset=``, trimmed and
+    lower-cased, with the usual spellings of Latin-1 and UTF-8 folded together.
+    """
     snaps = read_table(spark, tables_dir, "page_snapshots")
     pages = X.page_scan(snaps).join(snaps.select("snapshot_id", "content_type"), "snapshot_id")
-    declared_raw = F.lower(
-        F.regexp_replace(
-            F.regexp_extract(F.lower(F.col("content_type")), r"charset=([^;]*)", 1), r"^\s+|\s+$", ""
-        )
-    )
+    ct = F.lower(F.col("content_type"))
+    raw = F.when(ct.contains("charset="), F.trim(F.regexp_extract(ct, "charset=(.*)$", 1)))
     declared = (
-        F.when(F.col("content_type").isNull() | ~F.lower(F.col("content_type")).contains("charset="), F.lit(None))
-        .when(declared_raw.isin("iso-8859-1", "latin1", "latin-1"), F.lit("latin-1"))
-        .when(declared_raw.isin("utf8", "utf-8"), F.lit("utf-8"))
-        .otherwise(declared_raw)
+        F.when(raw.isin("iso-8859-1", "latin1", "latin-1"), F.lit("latin-1"))
+        .when(raw.isin("utf8", "utf-8"), F.lit("utf-8"))
+        .otherwise(raw)
     )
     p = pages.withColumn("declared", declared)
     return p.groupBy("source_id").agg(
@@ -344,6 +344,30 @@ def charset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+CHARSET_AUDIT_SQL = """
+WITH p AS (
+  SELECT source_id, lower(content_type) AS ct,
+         CASE WHEN try(decode(content)) IS NOT NULL THEN 'utf-8' ELSE 'latin-1' END AS charset
+  FROM page_snapshots
+  WHERE http_status = 200 AND content IS NOT NULL AND octet_length(content) > 0),
+d AS (
+  SELECT source_id, charset,
+         CASE WHEN ct IS NULL OR position('charset=' IN ct) = 0 THEN NULL
+              ELSE trim(substr(ct, position('charset=' IN ct) + 8)) END AS raw
+  FROM p),
+n AS (
+  SELECT source_id, charset,
+         CASE WHEN raw IN ('iso-8859-1', 'latin1', 'latin-1') THEN 'latin-1'
+              WHEN raw IN ('utf8', 'utf-8') THEN 'utf-8' ELSE raw END AS declared
+  FROM d)
+SELECT source_id, count(*)::BIGINT AS pages,
+       count(*) FILTER (WHERE charset = 'latin-1')::BIGINT AS latin1_pages,
+       count(*) FILTER (WHERE declared IS NULL)::BIGINT AS undeclared,
+       count(*) FILTER (WHERE declared IS NOT NULL AND declared <> charset)::BIGINT AS mismatched
+FROM n GROUP BY source_id
+"""
+
+
 def stored_vs_published(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored segment rates reconciled with what archived bulletins published for the same month."""
     stored = read_table(spark, tables_dir, "loaded_max_rates").select(

@@ -36,3 +36,66 @@ def test_publisher_rate_spread_uses_the_median(spark, odd):
         assert r.median_rate == median
         assert abs(r.deviation - (r.max_rate - median)) < 1e-9
     assert len(got) == len(rows)
+
+
+def test_distinct_bodies_estimate_is_close(spark, sf_mid):
+    from pyspark.sql import functions as F
+
+    from ratewire.functions.text import utc_month
+    from ratewire.sources.tables import read_table
+
+    got = {r.month: (r.snapshots, r.distinct_bodies) for r in st.distinct_bodies_approx(spark, sf_mid).collect()}
+    s = read_table(spark, sf_mid, "page_snapshots").where("http_status = 200 AND length(content) > 0")
+    exact = {
+        r.month: (r.n, r.d)
+        for r in s.groupBy(utc_month("fetched_at").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("content").alias("d"))
+        .collect()
+    }
+    assert got.keys() == exact.keys()
+    for month, (n, d) in exact.items():
+        assert got[month][0] == n
+        assert abs(got[month][1] - d) <= 0.05 * d
+
+
+def _rank_ok(values, got, q):
+    """``got`` is a member whose 1-based ascending rank lies within 0.01 n of ceil(q n)."""
+    import math
+
+    values = sorted(values)
+    n = len(values)
+    target = math.ceil(q * n)
+    ranks = [i + 1 for i, v in enumerate(values) if v == got]
+    return any(abs(r - target) <= 0.01 * n + 1e-9 for r in ranks)
+
+
+def test_run_duration_percentiles(spark, sf_mid):
+    import pyarrow.parquet as pq
+
+    from ratewire.plans import audit_queries as au
+
+    rows = pq.read_table(f"{sf_mid}/ingest_runs.parquet").to_pylist()
+    by_source: dict = {}
+    for r in rows:
+        if r["ended_at"] is not None:
+            secs = (r["ended_at"] - r["started_at"]).total_seconds()
+            by_source.setdefault(r["source_id"], []).append(secs)
+    got = au.run_duration_percentiles(spark, sf_mid).collect()
+    assert {r.source_id for r in got} == set(by_source)
+    for r in got:
+        values = by_source[r.source_id]
+        assert r.n == len(values)
+        assert _rank_ok(values, r.p50, 0.5) and _rank_ok(values, r.p95, 0.95)
+
+
+def test_segment_rate_quantiles(spark, odd):
+    got = st.segment_rate_quantiles(spark, odd).collect()
+    rows = {tuple(r.values()) for r in pq.read_table(f"{odd}/loaded_max_rates.parquet").to_pylist()}
+    groups: dict = {}
+    for source_id, segment, max_rate, ref_rate, period in rows:
+        groups.setdefault((period, segment), []).append(max_rate)
+    assert len(got) == len(groups)
+    for r in got:
+        values = groups[(r.period, r.segment)]
+        assert r.n == len(values)
+        assert _rank_ok(values, r.p50, 0.5) and _rank_ok(values, r.p90, 0.9)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ratewire.plans import audit_queries as audit
+from ratewire.plans import extraction_queries as extraction
 from ratewire.plans import stored_queries as stored
 from tests.sqlcheck import duck, duck_rows, spark_rows
 
@@ -25,6 +26,7 @@ CASES = [
     (stored.target_duplicates, stored.TARGET_DUPLICATES_SQL),
     (stored.snapshot_dedup, stored.SNAPSHOT_DEDUP_SQL),
     (stored.fetch_health_daily, stored.FETCH_HEALTH_DAILY_SQL),
+    (extraction.charset_audit, extraction.CHARSET_AUDIT_SQL),
 ]
 
 
