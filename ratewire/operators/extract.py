@@ -24,13 +24,14 @@ BODY = "body_key"
 cloudpickle.register_pickle_by_value(_html_cells)
 
 
-def page_scan(snapshots: DataFrame) -> DataFrame:
+def page_scan(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode fetched bodies into page text, choosing the charset from the bytes.
 
     Only snapshots with status 200 and a non-empty body are pages.  Valid UTF-8 decodes as
     UTF-8; anything else as ISO-8859-1, which maps every byte, so nothing is dropped or
     replaced.  The declared content type is ignored: publishers often declare it wrongly.
-    Adds ``body_key``, the SHA-256 of the bytes, to find repeated bodies.
+    Adds ``body_key``, the SHA-256 of the bytes, to find repeated bodies.  Columns named
+    in ``keep`` are passed through.
     """
     content = F.col("content")
     as_utf8 = content.cast("string")
@@ -44,6 +45,7 @@ def page_scan(snapshots: DataFrame) -> DataFrame:
         F.when(valid, F.lit("utf-8")).otherwise(F.lit("latin-1")).alias("charset"),
         F.when(valid, as_utf8).otherwise(F.decode(content, "ISO-8859-1")).alias("html"),
         F.sha2(content, 256).alias(BODY),
+        *keep,
     )
 
 

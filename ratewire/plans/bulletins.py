@@ -143,19 +143,27 @@ class Bulletins:
 
     # -- per-snapshot outputs ----------------------------------------------------------
     def rejects(self) -> DataFrame:
-        """Quarantine: snapshot_id, source_id, reason for every snapshot that yields no rates."""
-        s = self.snapshots
-        fetch_reason = (
-            F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
-            .when(F.col("content").isNull() | (F.length("content") == 0), F.lit("empty body"))
+        """Quarantine: snapshot_id, source_id, reason for every snapshot that yields no rates.
+
+        Failed fetches come from the status alone.  Empty bodies are the status-200
+        snapshots missing from the page index, found with an anti-join on narrow columns,
+        so the body column is not read again.
+        """
+        s = self.snapshots.select("snapshot_id", "source_id", "http_status")
+        failed = s.where(F.col("http_status") != 200).select(
+            "snapshot_id",
+            "source_id",
+            F.concat(F.lit("http status "), F.col("http_status").cast("string")).alias("reason"),
         )
-        failed_fetch = s.select("snapshot_id", "source_id", fetch_reason.alias("reason")).where(
-            F.col("reason").isNotNull()
+        empty = (
+            s.where(F.col("http_status") == 200)
+            .join(self.page_bodies.select("snapshot_id"), "snapshot_id", "left_anti")
+            .select("snapshot_id", "source_id", F.lit("empty body").alias("reason"))
         )
         bad_pages = X.for_snapshots(self.body_rejects, self.page_bodies).select(
             "snapshot_id", "source_id", "reason"
         )
-        return failed_fetch.unionByName(bad_pages)
+        return failed.unionByName(empty).unionByName(bad_pages)
 
     def accepted_pages(self) -> DataFrame:
         """Page snapshots not in quarantine, with their period: snapshot_id, source_id, fetched_at, period."""

@@ -327,7 +327,7 @@ def charset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     lower-cased, with the usual spellings of Latin-1 and UTF-8 folded together.
     """
     snaps = read_table(spark, tables_dir, "page_snapshots")
-    pages = X.page_scan(snaps).join(snaps.select("snapshot_id", "content_type"), "snapshot_id")
+    pages = X.page_scan(snaps, keep=("content_type",))
     ct = F.lower(F.col("content_type"))
     raw = F.when(ct.contains("charset="), F.trim(F.regexp_extract(ct, "charset=(.*)$", 1)))
     declared = (
