@@ -287,19 +287,25 @@ def apply_ingest(
     plan: IngestPlan,
     warehouse: Warehouse,
     host: str = "spark",
-    quarantine_mode: str = "overwrite",
+    write_quarantine=None,
 ) -> None:
     """Write a planned run: quarantine, both targets, then the run tables.
 
-    A failure is recorded as a run error and raised again.
+    ``write_quarantine(rejects)`` stores the quarantine list; by default it replaces the
+    quarantine table.  A failure is recorded as a run error and raised again.
     """
+    if write_quarantine is None:
+
+        def write_quarantine(rejects: DataFrame) -> None:
+            rejects.write.mode("overwrite").parquet(warehouse.quarantine)
+
     per_source = plan.outcome.groupBy("source_id").agg(
         F.sum("segment_rows").alias("seg_rows"), F.sum("other_rows").alias("oth_rows")
     )
     run_base = _next_run_id(spark, warehouse)
     errors: list[str] = []
     try:
-        plan.rejects.write.mode(quarantine_mode).parquet(warehouse.quarantine)
+        write_quarantine(plan.rejects)
         _append_target(conform_segment_rates(plan.segment_rows), warehouse.max_rates, "max")
         _append_target(conform_other_rates(plan.other_rows), warehouse.other_rates, "other")
     except Exception as exc:

@@ -259,14 +259,17 @@ def run_stream_ingest(
     Each batch is gated against the stored marks, which already hold every period that
     earlier batches appended.  A batch's outcome is recorded before its appends; when a
     batch is replayed after a stop, its recorded outcome is kept and the appends rerun,
-    where the gate refuses whatever the first attempt already stored.
+    where the gate refuses whatever the first attempt already stored.  Quarantine rows
+    go to the batch's own partition of the quarantine table, replaced on a replay.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         plan = L.plan_ingest(spark, batch, sources, warehouse)
         if not batch_written(spark, outcomes, batch_id):
             write_batch(plan.outcome, batch_id, outcomes)
-        L.apply_ingest(spark, plan, warehouse, quarantine_mode="append")
+        L.apply_ingest(
+            spark, plan, warehouse, write_quarantine=lambda rejects: write_batch(rejects, batch_id, warehouse.quarantine)
+        )
 
     drain(snapshot_stream(spark, source_folder, files_per_batch), handle, checkpoint)
     return read_changelog(spark, outcomes, OUTCOME_SCHEMA).drop("batch_id")
