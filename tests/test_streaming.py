@@ -72,3 +72,31 @@ def test_stream_ingest_equals_batch_ingest(spark, sf_small, snaps, tmp_path):
         a = read_path(spark, getattr(stream_wh, name), table)
         b = read_path(spark, getattr(batch_wh, name), table)
         assert spark_rows(a) == spark_rows(b)
+
+
+def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, sf_small, snaps, tmp_path):
+    sources = read_table(spark, sf_small, "rate_sources")
+
+    def seeded(name):
+        wh = L.Warehouse.under(str(tmp_path / name), str(tmp_path / f"{name}-s"))
+        read_table(spark, sf_small, "loaded_max_rates").write.parquet(wh.max_rates)
+        read_table(spark, sf_small, "loaded_other_rates").write.parquet(wh.other_rates)
+        return wh
+
+    batch_wh = seeded("batch")
+    want = L.bulletin_ingest(spark, snaps, sources, batch_wh)
+    micros = F.unix_micros("fetched_at")
+    cut = snaps.agg(F.percentile_approx(micros, 0.5)).first()[0]
+    landing = str(tmp_path / "landing")
+    snaps.where(micros <= cut).coalesce(1).write.parquet(landing)
+    stream_wh = seeded("stream")
+    args = (sources, stream_wh, str(tmp_path / "outcomes"), str(tmp_path / "ck"), 1)
+    S.run_stream_ingest(spark, landing, *args)
+    snaps.where(micros > cut).coalesce(1).write.mode("append").parquet(landing)
+    got = S.run_stream_ingest(spark, landing, *args)
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+    for name in ("max_rates", "other_rates"):
+        table = "loaded_" + name
+        a = read_path(spark, getattr(stream_wh, name), table)
+        b = read_path(spark, getattr(batch_wh, name), table)
+        assert spark_rows(a) == spark_rows(b)
