@@ -88,7 +88,9 @@ def prior_max(
     through a per-bucket maximum, so no task holds a key's whole history.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
+    # Shuffle by (keys, bucket) explicitly: a child already hash-partitioned by the keys
+    # alone would otherwise satisfy the window and leave a dominant key in one task.
+    b = df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
     earlier_in_bucket = (
         Window.partitionBy(*keys, "_bucket")
         .orderBy(*order)
@@ -121,10 +123,11 @@ def replay_gate(considered: DataFrame, marks: DataFrame, default_base: int) -> D
     the publisher's mark and above every period of earlier considered snapshots, so
     repeats of a loaded month, corrections and late re-crawls are refused.
     """
-    # The mark table has one row per publisher; adaptive execution broadcasts it only when
-    # its measured size is under the broadcast threshold, else it is a shuffle join.
-    with_mark = considered.join(marks.select("source_id", "mark"), "source_id", "left")
-    ranked = prior_max(with_mark, ["source_id"], ["fetched_at", "snapshot_id"], "period", fetch_day())
+    ranked = prior_max(considered, ["source_id"], ["fetched_at", "snapshot_id"], "period", fetch_day())
+    # Marks join last, where no later step needs a partitioning: adaptive execution
+    # broadcasts the per-publisher marks when their measured size allows, or splits a
+    # dominant publisher's rows in a shuffle join.
+    ranked = ranked.join(marks.select("source_id", "mark"), "source_id", "left")
     bar = F.greatest(mark_for(marks, default_base), F.col("prior"))
     return ranked.select(
         "snapshot_id",

@@ -34,6 +34,12 @@ class Bulletins:
     # Checkpoint the parsed cells and the records, which feed many branches.  Turn off
     # for single-branch uses (the cells alone) where it would only add a write.
     shared: bool = True
+    # Also checkpoint the small per-page results (quarantine reasons, rate rows, periods)
+    # for jobs that read them many times, such as the ingest run.
+    reuse_results: bool = False
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.reuse_results else df
 
     # -- pages and bodies -----------------------------------------------------------
     @cached_property
@@ -99,7 +105,7 @@ class Bulletins:
 
     @cached_property
     def periods(self) -> DataFrame:
-        return R.page_periods(self.records, self.layout)
+        return self._keep(R.page_periods(self.records, self.layout))
 
     @cached_property
     def tokens(self) -> DataFrame:
@@ -111,16 +117,18 @@ class Bulletins:
 
     @cached_property
     def body_rejects(self) -> DataFrame:
-        return R.body_rejects(
-            self.stats, self.ordinals, self.records, self.pairs, self.body_keys, self.layout
+        return self._keep(
+            R.body_rejects(self.stats, self.ordinals, self.records, self.pairs, self.body_keys, self.layout)
         )
 
     @cached_property
     def body_segment_rates(self) -> DataFrame:
         """Segment rows of usable bodies: body_key, segment, max_rate, ref_rate, period."""
         rows = R.stamp_period(self.joined, self.periods)
-        return rows.join(self.body_rejects, BODY, "left_anti").select(
-            BODY, "segment", "max_rate", "ref_rate", "period", "max_record", "ref_record"
+        return self._keep(
+            rows.join(self.body_rejects, BODY, "left_anti").select(
+                BODY, "segment", "max_rate", "ref_rate", "period", "max_record", "ref_record"
+            )
         )
 
     @cached_property
@@ -139,7 +147,7 @@ class Bulletins:
             category.alias("category"),
         )
         rows = R.stamp_period(rows, self.periods)
-        return rows.join(self.body_rejects, BODY, "left_anti")
+        return self._keep(rows.join(self.body_rejects, BODY, "left_anti"))
 
     # -- per-snapshot outputs ----------------------------------------------------------
     def rejects(self) -> DataFrame:

@@ -94,7 +94,7 @@ def replay_gate(
     spark: SparkSession, tables_dir: str, default_base: int = DEFAULT_BASE_PERIOD
 ) -> DataFrame:
     """Over the whole snapshot history, the pages one run per snapshot would have loaded."""
-    b = Bulletins(read_table(spark, tables_dir, "page_snapshots"))
+    b = Bulletins(read_table(spark, tables_dir, "page_snapshots"), reuse_results=True)
     stored = {
         "max": read_table(spark, tables_dir, "loaded_max_rates"),
         "other": read_table(spark, tables_dir, "loaded_other_rates"),
@@ -251,7 +251,7 @@ def plan_ingest(
     afterwards cannot change what was decided.
     """
     started = spark.sql("SELECT current_timestamp() AS t").first()["t"]
-    b = Bulletins(snapshots)
+    b = Bulletins(snapshots, reuse_results=True)
     stored = {"max": _stored(spark, warehouse.max_rates, "max"), "other": _stored(spark, warehouse.other_rates, "other")}
     rejects = materialize(b.rejects())
     verdicts = materialize(replay_verdicts(b, sources, stored, default_base))
@@ -410,7 +410,7 @@ def history_rebuild(
     targets and the quarantine as new tables and returns their rows as one table: target,
     source_id, snapshot_id, label, rate, ref_rate, category, period.
     """
-    b = Bulletins(snapshots)
+    b = Bulletins(snapshots, reuse_results=True)
     empty = {t: spark.createDataFrame([], TARGET_SCHEMAS[t]) for t in ("max", "other")}
     verdicts = materialize(replay_verdicts(b, sources, empty, default_base))
     acc = verdicts.where("accepted")

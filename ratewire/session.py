@@ -18,9 +18,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Per-page joins key on (body_key, ...) over inputs already hash-partitioned by
-    # body_key; let them reuse that partitioning instead of shuffling again.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Shuffle sizes are compressed bytes, and HTML compresses several-fold; a smaller floor
     # keeps the CPU-heavy page parse spread over all cores when the data is small.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

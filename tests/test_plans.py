@@ -45,3 +45,15 @@ def test_scan_prunes_columns(spark, sf_small):
 def test_log_tail_limits_rows_before_the_shuffle(spark, sf_small):
     plan = executed_plan(audit.log_crash_tail(spark, sf_small))
     assert "WindowGroupLimit" in plan
+
+
+def test_replay_window_is_shuffled_by_publisher_and_day(spark, sf_small):
+    from ratewire.plans import load_jobs as L
+
+    plan = executed_plan(L.replay_gate(spark, sf_small)).split("== Initial Plan ==")[0]
+    lines = plan.split("\n")
+    windows = [i for i, line in enumerate(lines) if "Window [max(period" in line]
+    assert windows
+    for i in windows:
+        below = next(line for line in lines[i + 1:] if "Exchange" in line or "Sort" not in line and "+-" in line)
+        assert "Exchange hashpartitioning(source_id" in below and "_bucket" in below
