@@ -55,5 +55,7 @@ def test_replay_window_is_shuffled_by_publisher_and_day(spark, sf_small):
     windows = [i for i, line in enumerate(lines) if "Window [max(period" in line]
     assert windows
     for i in windows:
-        below = next(line for line in lines[i + 1:] if "Exchange" in line or "Sort" not in line and "+-" in line)
-        assert "Exchange hashpartitioning(source_id" in below and "_bucket" in below
+        below = lines[i + 1:]
+        first_exchange = next(j for j, line in enumerate(below) if "Exchange" in line)
+        assert not any("Join" in line for line in below[:first_exchange])
+        assert "hashpartitioning(source_id" in below[first_exchange] and "_bucket" in below[first_exchange]
