@@ -249,8 +249,10 @@ def crash_detail(tail: Column) -> Column:
 def log_crash_tail(lines: DataFrame) -> DataFrame:
     """For runs whose output has no summary line: a critical error with the last five lines."""
     summarized = lines.where(F.col("line").contains(SUMMARY_MARK)).select("run_id").distinct()
-    crashed = lines.join(summarized, "run_id", "left_anti")
-    return last_lines(crashed).select(
+    # Tails first: every run shrinks to five rows before any join on run_id, so a run with
+    # a huge output never sits in one task.
+    crashed = last_lines(lines).join(summarized, "run_id", "left_anti")
+    return crashed.select(
         "run_id",
         F.lit(CRASH_STATUS).alias("status"),
         F.lit(CRASH_TABLES).alias("tables"),
