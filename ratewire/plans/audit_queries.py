@@ -1,4 +1,4 @@
-"""Run-audit jobs over a folder of tables, with reference SQL for each.
+"""Run-audit jobs over a folder of tables, with equivalent SQL for each.
 
 The ``*_SQL`` constants state the same results in plain SQL over the tables registered
 as views under their own names (DuckDB dialect); the tests run both and compare them.

@@ -1,4 +1,4 @@
-"""Jobs over the stored targets and the crawl log, with reference SQL where it states the result.
+"""Jobs over the stored targets and the crawl log, with equivalent SQL where SQL can state the result.
 
 The ``*_SQL`` constants compute the same results in plain SQL (DuckDB dialect) over the
 tables registered as views under their own names; tests compare both.

@@ -1,4 +1,4 @@
-"""Each query that has reference SQL returns the same rows as that SQL run in DuckDB."""
+"""Each query that has equivalent SQL returns the same rows as that SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf_mid", "odd"])
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_equivalent_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     df = job(spark, tables)
     assert spark_rows(df) == duck_rows(duck(tables), sql, df.columns)
