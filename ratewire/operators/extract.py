@@ -3,8 +3,8 @@
 Pages are processed once per distinct body: crawlers fetch the same bulletin many times,
 so snapshots are hashed (SHA-256 of the bytes) and only distinct bodies are parsed.  Every
 per-page result is keyed by ``body_key`` and joined back to snapshots at the end
-(``for_snapshots``).  All per-page windows and groupings partition by ``body_key``, so the
-cells are shuffled once after parsing and every later step reuses that partitioning.
+(``for_snapshots``).  The record windows and groupings all partition by ``body_key``, so
+building records shuffles the cells once.
 """
 
 from __future__ import annotations
@@ -67,15 +67,13 @@ def html_cells(bodies: DataFrame) -> DataFrame:
     """Every ``<td>`` of every ``<table>`` of each body, in document order.
 
     Output: body_key, table_idx, cell_idx, colspan (raw, null when absent), text.
-    The only Python step of the extraction; see ``ratewire.sources.html_cells``.
-
-    The cells are hash-partitioned by ``body_key`` once, here.  Every later per-page
-    window, aggregate and join keys on ``body_key`` (plus more), so they all reuse this one
-    exchange and the parse runs once however many outputs read the cells.
+    The only Python step of the extraction; see ``ratewire.sources.html_cells``.  The
+    bodies arrive hash-partitioned by ``body_key`` from the dedup, so each page's cells are
+    produced in one task.
     """
     scan = _html_cells.cells_from_batches(BODY, pa.string())
     schema = f"{BODY} string, table_idx int, cell_idx int, colspan string, text string"
-    return bodies.select(BODY, "html").mapInArrow(scan, schema).repartition(BODY)
+    return bodies.select(BODY, "html").mapInArrow(scan, schema)
 
 
 def classify_cells(cells: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -132,10 +130,11 @@ def key_value_records(cells: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Data
     before the first key are dropped; pages with a malformed colspan give no records.
     Output: body_key, table_idx, table_ord, record_idx, concept, vals.
 
-    All windows partition by ``body_key`` (plus table) and are sorted once by
-    (body_key, table_idx, cell_idx), so this costs one shuffle of the cells.
+    The cells are shuffled once, by ``body_key``; every window here partitions by
+    ``body_key`` (plus table) and the grouping keys start with it, so they all reuse that
+    one exchange and a single sort by (body_key, table_idx, cell_idx).
     """
-    c = classify_cells(cells, layout)
+    c = classify_cells(cells.repartition(BODY), layout)
     by_cell = Window.partitionBy(BODY, "table_idx").orderBy("cell_idx").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
