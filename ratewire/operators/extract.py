@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewire.functions.text import INTEGER_PATTERN, locale_value, trim_ws
+from ratewire.functions.text import INTEGER_PATTERN, locale_value, normalize_name, trim_ws
 from ratewire.layout import DEFAULT_LAYOUT, Layout
 from ratewire.sources import html_cells as _html_cells
 
@@ -193,8 +193,6 @@ def promote_header(records: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataF
     record and position, with the header text found at that position and its
     UPPER_SNAKE_CASE column name.  Position 0 is the key column.
     """
-    from ratewire.functions.text import normalize_name
-
     spec = F.array(
         F.struct(F.lit(1).alias("ord"), F.lit(layout.max_header_record).alias("hdr"),
                  F.lit(layout.max_first_record).alias("first")),

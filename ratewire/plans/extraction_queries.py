@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from ratewire.functions.text import (
     clean_text,
     normalize_name,
+    period_months,
     round_rate,
     strip_accents,
     to_rate_decimal,
+    utc_month,
 )
 from ratewire.operators import extract as X
 from ratewire.operators import rates as R
@@ -279,8 +281,6 @@ def period_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots whose month is older than a month the publisher already showed earlier."""
-    from ratewire.functions.text import period_months
-
     b = bulletins(spark, tables_dir)
     pages = b.accepted_pages()
     w = Window.partitionBy("source_id").orderBy("fetched_at", "snapshot_id").rowsBetween(
@@ -398,8 +398,6 @@ def stored_vs_published(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined snapshots per publisher, reason and fetch month, to see which breaks grow."""
-    from ratewire.functions.text import utc_month
-
     b = bulletins(spark, tables_dir)
     snaps = read_table(spark, tables_dir, "page_snapshots").select("snapshot_id", "fetched_at")
     return (

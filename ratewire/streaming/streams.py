@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +23,7 @@ from ratewire.operators import audit as A
 from ratewire.plans import load_jobs as L
 from ratewire.plans.bulletins import Bulletins
 from ratewire.sources.tables import PAGE_SNAPSHOTS, RUN_LOG_LINES
+from ratewire.sources.targets import read_target, target_exists
 
 
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -54,8 +55,6 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
 
 def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
     """Whether a micro-batch already committed its rows to a changelog."""
-    from ratewire.sources.targets import target_exists
-
     return target_exists(spark, f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
@@ -81,8 +80,6 @@ def drain(
 
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows of a changelog (empty when no batch has written yet)."""
-    from ratewire.sources.targets import read_target
-
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     rows = read_target(spark, path, full)
     return rows if rows is not None else spark.createDataFrame([], full)
@@ -200,8 +197,6 @@ def verdict_candidates(lines: DataFrame, tail: int = 5) -> DataFrame:
     union of each batch's own, so verdicts computed from the kept candidates equal
     verdicts computed from every line, whatever the arrival order.
     """
-    from pyspark.sql import Window
-
     d = lines.dropDuplicates(["run_id", "line_no"])
     summary = (
         d.where(F.col("line").contains(A.SUMMARY_MARK))
