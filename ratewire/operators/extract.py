@@ -132,14 +132,18 @@ def key_value_records(cells: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Data
 
     The cells are shuffled once, by ``body_key``; every window here partitions by
     ``body_key`` (plus table) and the grouping keys start with it, so they all reuse that
-    one exchange and a single sort by (body_key, table_idx, cell_idx).
+    one exchange.  All windows are ordered by (table_idx, cell_idx), so one sort serves
+    them all.  The value is parsed in a projection before the aggregate: the collecting
+    aggregate has no generated code, and parsing inside it would run the pattern match
+    several times per cell.
     """
     c = classify_cells(cells.repartition(BODY), layout)
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     by_cell = Window.partitionBy(BODY, "table_idx").orderBy("cell_idx").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    by_table = Window.partitionBy(BODY, "table_idx")
-    by_page = Window.partitionBy(BODY)
+    by_table = Window.partitionBy(BODY, "table_idx").orderBy("cell_idx").rowsBetween(*whole)
+    by_page = Window.partitionBy(BODY).orderBy("table_idx", "cell_idx").rowsBetween(*whole)
     c = (
         c.withColumn("record_idx", F.sum(F.col("is_key").cast("int")).over(by_cell) - 1)
         .withColumn("table_has_key", F.max("is_key").over(by_table))
@@ -148,14 +152,13 @@ def key_value_records(cells: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Data
     )
     c = c.withColumn(
         "table_ord", F.dense_rank().over(Window.partitionBy(BODY).orderBy("table_idx"))
-    )
-    value = F.when(
-        ~F.col("is_key"),
-        F.struct(F.col("cell_idx"), locale_value("text").alias("v")),
+    ).withColumn(
+        "_value",
+        F.when(~F.col("is_key"), F.struct(F.col("cell_idx"), locale_value("text").alias("v"))),
     )
     records = c.groupBy(BODY, "table_idx", "table_ord", "record_idx").agg(
         F.max(F.when(F.col("is_key"), F.col("text"))).alias("concept"),
-        F.array_sort(F.collect_list(value)).alias("_vals"),
+        F.array_sort(F.collect_list("_value")).alias("_vals"),
     )
     return records.select(
         BODY,
