@@ -18,6 +18,7 @@ from ratewire.functions.text import (
     strip_accents,
     to_rate_decimal,
     utc_month,
+    valid_period,
 )
 from ratewire.operators import extract as X
 from ratewire.operators import rates as R
@@ -406,3 +407,56 @@ def quarantine_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("source_id", "reason", utc_month("fetched_at").alias("month"))
         .agg(F.count(F.lit(1)).alias("snapshots"))
     )
+
+
+def published_month_gaps(accepted: DataFrame) -> DataFrame:
+    """Months a publisher's bulletins skipped, between two months it did publish.
+
+    ``accepted`` holds one row per accepted page: source_id, fetched_at, period.  Pages
+    are first reduced to (publisher, month, first fetch), an aggregate that combines map
+    side, so the window that pairs each month with the next published one sees at most
+    one row per publisher and month, however many snapshots a publisher has.
+    Output: source_id, period (the missing month), before_period, after_period,
+    before_first_fetch, after_first_fetch and gap_months (length of the run of missing
+    months it belongs to).
+    """
+    months = (
+        accepted.where(valid_period("period"))
+        .groupBy("source_id", period_months("period").cast("int").alias("m"))
+        .agg(F.min("fetched_at").alias("first_fetch"))
+    )
+    w = Window.partitionBy("source_id").orderBy("m")
+    paired = months.select(
+        "source_id",
+        "m",
+        "first_fetch",
+        F.lead("m").over(w).alias("next_m"),
+        F.lead("first_fetch").over(w).alias("next_fetch"),
+    ).where(F.col("next_m") - F.col("m") > 1)
+
+    def as_period(c):
+        index = c - 1
+        return (F.floor(index / 12) * 100 + F.pmod(index, F.lit(12)) + 1).cast("int")
+
+    missing = paired.select(
+        "*", F.explode(F.sequence(F.col("m") + 1, F.col("next_m") - 1)).alias("missing_m")
+    )
+    return missing.select(
+        "source_id",
+        as_period(F.col("missing_m")).alias("period"),
+        as_period(F.col("m")).alias("before_period"),
+        as_period(F.col("next_m")).alias("after_period"),
+        F.col("first_fetch").alias("before_first_fetch"),
+        F.col("next_fetch").alias("after_first_fetch"),
+        (F.col("next_m") - F.col("m") - 1).cast("int").alias("gap_months"),
+    )
+
+
+def archive_period_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months missing from each publisher's archived bulletins, with the months around them.
+
+    Unlike the stored-history gaps, this reads what the crawl actually fetched: a gap
+    here means no accepted page of that publisher ever carried the month, so the
+    bulletin was skipped by the publisher, missed by the crawl or quarantined.
+    """
+    return published_month_gaps(bulletins(spark, tables_dir).accepted_pages())

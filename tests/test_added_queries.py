@@ -99,3 +99,68 @@ def test_segment_rate_quantiles(spark, odd):
         values = groups[(r.period, r.segment)]
         assert r.n == len(values)
         assert _rank_ok(values, r.p50, 0.5) and _rank_ok(values, r.p90, 0.9)
+
+
+
+def _period_of(month_index):
+    return ((month_index - 1) // 12) * 100 + (month_index - 1) % 12 + 1
+
+
+def _utc_rows(rows):
+    """Timestamps as aware UTC (Spark returns naive local times, Arrow aware ones)."""
+    import datetime as dt
+
+    return {tuple(v.astimezone(dt.timezone.utc) if isinstance(v, dt.datetime) else v for v in r) for r in rows}
+
+
+def _gaps_by_hand(rows):
+    """Missing months per publisher between published ones, from (source_id, fetched_at, period)."""
+    first: dict = {}
+    for source_id, fetched_at, period in rows:
+        if period is None or not 1 <= abs(period) % 100 <= 12:
+            continue
+        key = (source_id, (period // 100) * 12 + period % 100)
+        first[key] = min(first.get(key, fetched_at), fetched_at)
+    by_source: dict = {}
+    for source_id, m in first:
+        by_source.setdefault(source_id, []).append(m)
+    out = set()
+    for source_id, ms in by_source.items():
+        ms.sort()
+        for lo, hi in zip(ms, ms[1:]):
+            for gap in range(lo + 1, hi):
+                out.add((source_id, _period_of(gap), _period_of(lo), _period_of(hi),
+                         first[(source_id, lo)], first[(source_id, hi)], hi - lo - 1))
+    return _utc_rows(out)
+
+
+def test_published_month_gaps_on_built_rows(spark):
+    import datetime as dt
+
+    def day(d):
+        return dt.datetime(2025, 1, d, tzinfo=dt.timezone.utc)
+
+    # Made-up accepted pages: repeats of a month, a year boundary, an invalid month and a
+    # publisher with a single month.
+    rows = [
+        (1, day(3), 202410), (1, day(1), 202410), (1, day(5), 202502), (1, day(2), 202502),
+        (1, day(9), 202503), (1, day(4), 202513),
+        (2, day(1), 202501),
+        (3, day(6), 202412), (3, day(7), 202412), (3, day(8), 202501), (3, day(9), 202504),
+    ]
+    df = spark.createDataFrame(rows, "source_id int, fetched_at timestamp, period int")
+    got = _utc_rows(ex.published_month_gaps(df).collect())
+    assert got == _gaps_by_hand(rows)
+    assert {(r[0], r[1]) for r in got} == {
+        (1, 202411), (1, 202412), (1, 202501), (3, 202502), (3, 202503)
+    }
+
+
+def test_archive_period_gaps_against_plain_extraction(spark, sf_small):
+    rows = []
+    for r in pq.read_table(f"{sf_small}/page_snapshots.parquet").to_pylist():
+        reason, period, _, _ = extract(r["content"], r["http_status"])
+        if reason is None:
+            rows.append((r["source_id"], r["fetched_at"], period))
+    got = _utc_rows(ex.archive_period_gaps(spark, sf_small).collect())
+    assert got == _gaps_by_hand(rows)
