@@ -23,6 +23,7 @@ from ratewire.functions.text import (
 from ratewire.operators import extract as X
 from ratewire.operators import rates as R
 from ratewire.operators.extract import BODY
+from ratewire.operators.gate import fetch_day, prior_max
 from ratewire.plans.bulletins import Bulletins
 from ratewire.sources.tables import read_table
 
@@ -281,13 +282,17 @@ def period_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshots whose month is older than a month the publisher already showed earlier."""
+    """Snapshots whose month is older than a month the publisher already showed earlier.
+
+    The running maximum of earlier months runs per publisher and fetch day, with earlier
+    days carried by a per-day maximum, so a publisher holding most snapshots is spread
+    over many tasks instead of one ordered window.
+    """
     b = bulletins(spark, tables_dir)
     pages = b.accepted_pages()
-    w = Window.partitionBy("source_id").orderBy("fetched_at", "snapshot_id").rowsBetween(
-        Window.unboundedPreceding, -1
+    seen = prior_max(pages, ["source_id"], ["fetched_at", "snapshot_id"], "period", fetch_day()).withColumnRenamed(
+        "prior", "newest_before"
     )
-    seen = pages.withColumn("newest_before", F.max("period").over(w))
     return seen.where(F.col("period") < F.col("newest_before")).select(
         "snapshot_id",
         "source_id",

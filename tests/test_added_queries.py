@@ -164,3 +164,24 @@ def test_archive_period_gaps_against_plain_extraction(spark, sf_small):
             rows.append((r["source_id"], r["fetched_at"], period))
     got = _utc_rows(ex.archive_period_gaps(spark, sf_small).collect())
     assert got == _gaps_by_hand(rows)
+
+
+def test_late_snapshots_against_plain_extraction(spark, odd):
+    import datetime as dt
+
+    accepted = []
+    for r in pq.read_table(f"{odd}/page_snapshots.parquet").to_pylist():
+        reason, period, _, _ = extract(r["content"], r["http_status"])
+        if reason is None:
+            accepted.append((r["source_id"], r["fetched_at"], r["snapshot_id"], period))
+    accepted.sort()
+    want = set()
+    newest: dict = {}
+    for source_id, fetched_at, snapshot_id, period in accepted:
+        before = newest.get(source_id)
+        if before is not None and period < before:
+            months = (before // 100 * 12 + before % 100) - (period // 100 * 12 + period % 100)
+            want.add((snapshot_id, source_id, fetched_at.astimezone(dt.timezone.utc), period, before, months))
+        newest[source_id] = period if before is None else max(before, period)
+    got = _utc_rows(ex.late_snapshots(spark, odd).collect())
+    assert want and got == want
