@@ -29,6 +29,8 @@ NO_OUTPUT_DETAIL = "El script Python colapsó abruptamente sin generar salida."
 NO_TABLES = "NINGUNA"
 STATUS_OK = "OK"
 STATUS_ERROR = "ERROR"
+# The outbox keeps this many characters of the numbered error text as its detail.
+DETAIL_CHARS = 500
 
 # ASCII white space, as the shell tools that read the summary line treat it.
 _SHELL_WS = r"[ \t\n\x0B\f\r]"
@@ -66,9 +68,17 @@ def elapsed_seconds(start: str, end: str) -> Column:
     return (F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))) / F.lit(1_000_000.0)
 
 
-def numbered_errors(errors: DataFrame) -> DataFrame:
-    """Per run, ``1. first; 2. second`` in seq order (copies of a row count once)."""
+def numbered_errors(errors: DataFrame, first: int | None = None) -> DataFrame:
+    """Per run, ``1. first; 2. second`` in seq order (copies of a row count once).
+
+    With ``first``, only the first ``first`` errors of each run are numbered (and
+    counted).  Spark keeps that many per run inside each task before the shuffle, so a
+    run with a huge error list never reaches one task whole.
+    """
     d = errors.dropDuplicates(["run_id", "seq"])
+    if first is not None:
+        by_seq = Window.partitionBy("run_id").orderBy("seq")
+        d = d.withColumn("_n", F.row_number().over(by_seq)).where(F.col("_n") <= first).drop("_n")
     return d.groupBy("run_id").agg(
         F.array_join(
             F.transform(
@@ -158,7 +168,9 @@ def outbox_rows(
             "",
         ).alias("load_rows"),
     )
-    e = numbered_errors(errors)
+    # The detail keeps the first 500 characters of the numbered text.  Every numbered
+    # entry takes at least three ("1. "), so the first 500 errors always cover them.
+    e = numbered_errors(errors, first=DETAIL_CHARS)
     j = runs.select("run_id").join(facts, "run_id", "left").join(e, "run_id", "left")
     is_error = F.col("errors").isNotNull()
     is_success = ~is_error & F.coalesce(F.col("loaded_any"), F.lit(False))
@@ -170,7 +182,7 @@ def outbox_rows(
         )
 
     detail = F.concat(
-        F.lit("<tr><td>Detalle</td><td>"), html_escape(F.substring("errors", 1, 500)), F.lit("</td></tr>")
+        F.lit("<tr><td>Detalle</td><td>"), html_escape(F.substring("errors", 1, DETAIL_CHARS)), F.lit("</td></tr>")
     )
     body = F.when(is_error, page(error_subject, detail)).otherwise(page(success_subject, F.col("load_rows")))
     return j.where(is_error | is_success).select(

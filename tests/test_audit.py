@@ -57,6 +57,20 @@ def test_outbox_rows(spark):
     assert out[1].sent == 0 and out[1].recipient_users == "a&b"
 
 
+def test_outbox_detail_of_a_run_with_many_errors(spark):
+    import html
+
+    r = runs(spark, [(5, 7, "h", T0, T0, 0)])
+    loads = spark.createDataFrame([], RUN_LOADS)
+    # Made-up errors: more than the detail can show, shuffled, with copies and one-letter
+    # messages so that the bound on kept errors is reached.
+    rows = [(5, seq, "e" if seq % 2 else "") for seq in range(1, 801)]
+    errors = spark.createDataFrame(rows[::-1] + rows[:50], RUN_ERRORS)
+    body = A.outbox_rows(r, loads, errors, "Ana", "a", F.lit(T0), "ok", "fail").first().body
+    full = "; ".join(f"{seq}. {message}" for _, seq, message in rows)
+    assert f"<td>Detalle</td><td>{html.escape(full[:500], quote=True)}</td>" in body
+
+
 def lines(spark, rows):
     return spark.createDataFrame(rows, RUN_LOG_LINES)
 
