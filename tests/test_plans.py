@@ -13,6 +13,7 @@ JOBS = [
     extraction.other_rates,
     extraction.page_rejects,
     extraction.late_snapshots,
+    extraction.archive_period_gaps,
     stored.snapshot_dedup,
     audit.log_crash_tail,
     audit.wrapper_status,
