@@ -185,3 +185,29 @@ def test_late_snapshots_against_plain_extraction(spark, odd):
         newest[source_id] = period if before is None else max(before, period)
     got = _utc_rows(ex.late_snapshots(spark, odd).collect())
     assert want and got == want
+
+
+def test_period_corrections_against_plain_extraction(spark, sf_small, odd):
+    import datetime as dt
+
+    found = 0
+    for tables in (sf_small, odd):
+        groups: dict = {}
+        for r in pq.read_table(f"{tables}/page_snapshots.parquet").to_pylist():
+            reason, period, segs, _ = extract(r["content"], r["http_status"])
+            if reason is not None or not segs:
+                continue
+            version = tuple(sorted((s, m, ref) for s, m, ref, _ in segs))
+            g = groups.setdefault((r["source_id"], period), [set(), 0, [], []])
+            g[0].add(version)
+            g[1] += 1
+            g[2].append(r["fetched_at"])
+        want = {
+            (source_id, period, len(v), n, min(ts).astimezone(dt.timezone.utc), max(ts).astimezone(dt.timezone.utc))
+            for (source_id, period), (v, n, ts, _) in groups.items()
+            if len(v) >= 2
+        }
+        got = _utc_rows(ex.period_corrections(spark, tables).collect())
+        assert got == want, tables
+        found += len(want)
+    assert found
