@@ -242,7 +242,11 @@ def segment_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_sanity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extracted segment rates that cannot be right: maximum below referential, or outside (0, 100)."""
-    s = segment_rates(spark, tables_dir)
+    return implausible_rates(segment_rates(spark, tables_dir))
+
+
+def implausible_rates(s: DataFrame) -> DataFrame:
+    """Segment-rate rows flagged ``below_ref`` (maximum under referential) or ``out_of_range``."""
     below = F.col("max_rate") < F.col("ref_rate")
     out = (
         (F.col("max_rate") <= 0) | (F.col("max_rate") >= 100)

@@ -211,3 +211,58 @@ def test_period_corrections_against_plain_extraction(spark, sf_small, odd):
         assert got == want, tables
         found += len(want)
     assert found
+
+
+def test_rate_sanity_against_plain_extraction(spark, odd):
+    want = Counter()
+    for r in pq.read_table(f"{odd}/page_snapshots.parquet").to_pylist():
+        reason, period, segs, _ = extract(r["content"], r["http_status"])
+        if reason is not None:
+            continue
+        for segment, max_rate, ref_rate, _ in segs:
+            below = max_rate < ref_rate
+            out = not (0 < max_rate < 100) or not (0 < ref_rate < 100)
+            if below or out:
+                want[(r["snapshot_id"], r["source_id"], segment, max_rate, ref_rate, period, below, out)] += 1
+    got = Counter(tuple(r) for r in ex.rate_sanity(spark, odd).collect())
+    assert got == want
+
+
+def test_stored_vs_published_against_plain_extraction(spark, odd):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    published: dict = {}
+    for r in pq.read_table(f"{odd}/page_snapshots.parquet").to_pylist():
+        reason, period, segs, _ = extract(r["content"], r["http_status"])
+        if reason is not None:
+            continue
+        for segment, max_rate, _, _ in segs:
+            value = Decimal(repr(max_rate)).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
+            published.setdefault((r["source_id"], segment, period), set()).add(value)
+    stored = {(r["source_id"], r["segment"], r["period"], r["max_rate"])
+              for r in pq.read_table(f"{odd}/loaded_max_rates.parquet").to_pylist()}
+    want = {
+        (source_id, segment, period, value, len(published[(source_id, segment, period)]),
+         value in published[(source_id, segment, period)])
+        for source_id, segment, period, value in stored
+        if (source_id, segment, period) in published
+    }
+    got = {tuple(r) for r in ex.stored_vs_published(spark, odd).collect()}
+    assert want and got == want
+
+
+def test_implausible_rates_on_built_pages(spark):
+    from ratewire.plans.bulletins import Bulletins
+    from tests.pages import GOLDEN, snapshot_rows, snapshots_df
+
+    # Made-up bulletins: one maximum under its referential rate, one above 100 percent.
+    below = GOLDEN.replace("<td>9,33</td>", "<td>7,00</td>", 1)
+    too_high = GOLDEN.replace("<td>16,77</td>", "<td>160,5</td>", 1)
+    rows = snapshot_rows([GOLDEN, below, too_high])
+    b = Bulletins(snapshots_df(spark, rows))
+    got = {(r.snapshot_id, r.segment, r.max_rate, r.below_ref, r.out_of_range)
+           for r in ex.implausible_rates(b.segment_rates()).collect()}
+    assert got == {
+        (2, "PRODUCTIVO CORPORATIVO", 7.0, True, False),
+        (3, "CONSUMO", 160.5, False, True),
+    }
