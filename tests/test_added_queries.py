@@ -266,3 +266,19 @@ def test_implausible_rates_on_built_pages(spark):
         (2, "PRODUCTIVO CORPORATIVO", 7.0, True, False),
         (3, "CONSUMO", 160.5, False, True),
     }
+
+
+def test_segment_vocabulary_against_plain_extraction(spark, odd):
+    seen: dict = {}
+    for r in pq.read_table(f"{odd}/page_snapshots.parquet").to_pylist():
+        reason, period, segs, _ = extract(r["content"], r["http_status"])
+        if reason is not None:
+            continue
+        for segment, _, _, _ in segs:
+            s = seen.setdefault(segment, [set(), set(), []])
+            s[0].add(r["snapshot_id"])
+            s[1].add(r["source_id"])
+            s[2].append(period)
+    want = {(seg, len(p), len(src), min(per), max(per)) for seg, (p, src, per) in seen.items()}
+    got = {tuple(r) for r in ex.segment_vocabulary(spark, odd).collect()}
+    assert want and got == want
