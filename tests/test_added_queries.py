@@ -282,3 +282,31 @@ def test_segment_vocabulary_against_plain_extraction(spark, odd):
     want = {(seg, len(p), len(src), min(per), max(per)) for seg, (p, src, per) in seen.items()}
     got = {tuple(r) for r in ex.segment_vocabulary(spark, odd).collect()}
     assert want and got == want
+
+
+def test_layout_signatures_against_plain_scan(spark, odd):
+    import datetime as dt
+
+    from ratewire.sources.html_cells import scan_cells
+    from tests.bruteforce import INTEGER, decode
+
+    groups: dict = {}
+    for r in pq.read_table(f"{odd}/page_snapshots.parquet").to_pylist():
+        if r["http_status"] != 200 or not r["content"]:
+            continue
+        cells = scan_cells(decode(r["content"]))
+        if any(c is not None and c.strip() and not INTEGER.fullmatch(c.strip()) for _, _, c, _ in cells):
+            sig = "invalid"
+        else:
+            keys: dict = {}
+            for t, _, c, _ in cells:
+                is_key = c is not None and INTEGER.fullmatch(c.strip() or "x") is not None and int(c.strip()) >= 3
+                keys[t] = keys.get(t, 0) + int(is_key)
+            sig = "-".join(str(keys[t]) for t in sorted(keys) if keys[t])
+        g = groups.setdefault(sig, [0, set(), []])
+        g[0] += 1
+        g[1].add(r["source_id"])
+        g[2].append(r["fetched_at"].astimezone(dt.timezone.utc))
+    want = {(sig, n, len(src), min(ts), max(ts)) for sig, (n, src, ts) in groups.items()}
+    got = _utc_rows(ex.layout_signatures(spark, odd).collect())
+    assert len(want) > 1 and got == want
