@@ -112,7 +112,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
                     row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
                     if out is None:
                         files.create_dir(root, recursive=True)
-                        out = files.open_output_stream(f"{root}/{name}")
+                        out = files.open_output_stream(f"{root}/{name}", compression=None)
                     data = record_bytes(row)
                     out.write(data)
                     del row["html"]

@@ -97,29 +97,40 @@ while BANDS[-1] < 2**40:
     BANDS.append(max(BANDS[-1] + 1, BANDS[-1] * 3 // 2))
 
 
+#: Sets of few parts have all of them compared, larger ones this many.
+FEW, COMPARED = 24, 50
+
+
 def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which two sets with a similarity of ``percent`` have at least one in common."""
+    """Hashes of which two sets with a similarity of ``percent`` have at least one in common.
+
+    Spread over d + 1 parts, d differences leave more than a third of the parts untouched. So
+    of many parts, ``COMPARED`` are enough to miss a link with a probability below 1e-8.
+    """
     n, found = len(shingles), []
     band = int(np.searchsorted(BANDS, n, side="right")) - 1
     # A larger partner may be in the next band.
     for band_ in (band, band + 1) if 100 * n >= percent * BANDS[band + 1] else (band,):
         largest = BANDS[band_ + 1] - 1
         parts = 2 * largest * (100 - percent) // (100 + percent) + 1
-        seeds = [(np.uint64(band_ + 1), 0)]
-        while seeds:
-            seed, depth = seeds.pop()
+        splits = [(np.uint64(band_ + 1), 0)]
+        while splits:
+            seed, depth = splits.pop()
             values = mixed(shingles ^ (seed * ODD))
-            part = (values % np.uint64(parts)).astype(np.int64)
+            part = values % np.uint64(parts)
+            if parts > FEW:
+                values, part = values[part < COMPARED], part[part < COMPARED]
             order = np.argsort(part, kind="stable")
             filled, first = np.unique(part[order], return_index=True)
-            sums = np.add.reduceat(mixed(values[order]), first)
-            found.append(mixed(sums ^ mixed(filled.astype(np.uint64) + seed)))
-            # Being empty says little of a part: split such sets anew, each part in its own way.
-            if len(filled) < parts:
-                for empty in np.setdiff1d(np.arange(parts), filled):
-                    own = mixed(np.array([seed * ODD + np.uint64(empty)]))
+            if len(filled):
+                sums = np.add.reduceat(mixed(values[order]), first)
+                found.append(mixed(sums ^ mixed(filled + seed)))
+            # Many sets have the same part empty. Where each part counts, split those anew.
+            if parts <= FEW and len(filled) < parts:
+                for empty in np.setdiff1d(np.arange(parts, dtype=np.uint64), filled):
+                    own = mixed(seed * ODD + empty + np.array([1], dtype=np.uint64))
                     if depth < 2:
-                        seeds.append((own[0], depth + 1))
+                        splits.append((own[0], depth + 1))
                     else:
                         found.append(own)
     return np.concatenate(found)
