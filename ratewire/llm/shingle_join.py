@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -30,6 +30,8 @@ from ratewire.llm.storage import stored
 SETS = "doc_id long, n_shingles long, set_hash long, parts array<long>"
 #: Texts are hashed together up to about this many bytes, which bounds the memory.
 TOGETHER = 4_000_000
+#: Rows, of 64 bits each, in the table that marks the documents of candidate groups.
+WORDS = 2**17
 ODD = np.uint64(0x9E3779B97F4A7C15)
 BYTES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -212,6 +214,26 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
+def only_near(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose doc_id isn't in ``ids``, so that a join moves few texts.
+
+    The ids are marked in a table of bits whose size is fixed: at most ``WORDS`` rows, which
+    every task can hold whatever the number of documents.
+    """
+    def word(key: Column) -> Column:
+        return F.pmod(F.shiftrightunsigned(F.xxhash64(key), 6), F.lit(WORDS))
+
+    def bit(key: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
+
+    key = F.col(ids.columns[0])
+    marks = ids.groupBy(word(key).alias("word")).agg(F.bit_or(bit(key)).alias("bits"))
+    own = F.col("doc_id")
+    return docs.join(
+        F.broadcast(marks), (word(own) == F.col("word")) & (F.col("bits").bitwiseAND(bit(own)) != 0), "left_semi"
+    )
+
+
 def join_similar(
     docs: DataFrame, words: int = 3, percent: int = 90, block: int = 2000,
     id_col: str = "doc_id", text_col: str = "text",
@@ -257,7 +279,9 @@ def join_similar(
             "a": pa.array([names[x] for x, _ in links], pa.int64()), "b": pa.array([names[y] for _, y in links], pa.int64())
         })
 
-    texts = docs.join(members, F.col("doc_id") == F.col("first_id")).drop("doc_id")
+    texts = only_near(docs, groups.select("first_id")).join(
+        members, F.col("doc_id") == F.col("first_id")
+    ).drop("doc_id")
     links = texts.groupBy("root", "low", "high").applyInArrow(compare, "a long, b long")
 
     # Step 3.
