@@ -87,7 +87,6 @@ def numbered_errors(errors: DataFrame, first: int | None = None) -> DataFrame:
             ),
             "; ",
         ).alias("errors"),
-        F.count(F.lit(1)).alias("error_count"),
     )
 
 
@@ -239,12 +238,12 @@ def log_run_status(lines: DataFrame) -> DataFrame:
 def last_lines(lines: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` lines with the largest line_no of each run, as ``(run_id, tail)``.
 
-    ``row_number() <= n`` lets Spark keep only the top ``n`` per run inside each partition
-    before the shuffle, so a run with millions of lines sends at most ``n`` rows per task.
+    ``dense_rank() <= n`` lets Spark keep only the last ``n`` per run inside each partition
+    before the shuffle, so a run with millions of lines sends few of them.  Repeated lines share
+    a rank and are dropped among those that are left.
     """
-    d = lines.dropDuplicates(["run_id", "line_no"])
     w = Window.partitionBy("run_id").orderBy(F.col("line_no").desc())
-    top = d.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)
+    top = lines.withColumn("rn", F.dense_rank().over(w)).where(F.col("rn") <= n).dropDuplicates(["run_id", "line_no"])
     return top.groupBy("run_id").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]
@@ -345,10 +344,11 @@ def run_error_digest(errors: DataFrame, runs: DataFrame) -> DataFrame:
 
 def log_level_counts(lines: DataFrame) -> DataFrame:
     """Lines per run and log level; bare traceback lines have a null level."""
-    d = lines.dropDuplicates(["run_id", "line_no"])
     parts = F.split(F.col("line"), r" \| ")
     level = F.when(F.size(parts) >= 4, trim_ws(F.get(parts, 1)))
-    return d.select("run_id", level.alias("level")).groupBy("run_id", "level").agg(
+    # Repeated lines are dropped by number, so only the levels have to move.
+    d = lines.select("run_id", "line_no", level.alias("level")).dropDuplicates(["run_id", "line_no"])
+    return d.groupBy("run_id", "level").agg(
         F.count(F.lit(1)).alias("lines")
     )
 
@@ -369,9 +369,9 @@ def run_duration_stats(runs: DataFrame) -> DataFrame:
 
 def hung_runs(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """Runs that never recorded an end, with their output size and last line."""
-    d = lines.dropDuplicates(["run_id", "line_no"])
-    out = d.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("lines"),
+    unfinished = runs.where(F.col("ended_at").isNull()).select("run_id")
+    out = lines.join(unfinished, "run_id", "left_semi").groupBy("run_id").agg(
+        F.count_distinct("line_no").alias("lines"),
         F.max("line_no").alias("last_line_no"),
         F.max_by("line", "line_no").alias("last_line"),
     )

@@ -20,18 +20,19 @@ from ratewire.functions.text import utc_date
 
 
 def high_water_marks(
-    sources: DataFrame, stored: DataFrame, target: str, default_base: int
+    sources: DataFrame, stored: DataFrame, target: str, default_base: int, every_publisher: bool = False
 ) -> DataFrame:
     """Per publisher of ``sources``: the newest stored period and the mark to gate with.
 
     ``stored`` is null when the target holds nothing for the publisher; the mark is the
     stored period, else the publisher's ``base_period``, else ``default_base``.  The base
-    replaces a missing mark only; it never raises an existing one.
+    replaces a missing mark only; it never raises an existing one.  With ``every_publisher``
+    also those that the target holds but ``sources`` does not get their mark, as loads need it.
     """
     newest = stored.groupBy("source_id").agg(F.max("period").alias("stored"))
     return (
         sources.select("source_id", "base_period")
-        .join(newest, "source_id", "left")
+        .join(newest, "source_id", "full" if every_publisher else "left")
         .select(
             F.lit(target).alias("target"),
             "source_id",

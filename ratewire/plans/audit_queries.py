@@ -83,8 +83,8 @@ FROM j
 OUTBOX_DEFAULTS = {
     "recipient_name": "Equipo de datos",
     "recipient_users": "ingenieria&operaciones",
-    "success_subject": "Actualización exitosa: TASAS REFERENCIALES",
-    "error_subject": "Tasas Referenciales: error de ejecución",
+    "success_subject": "Carga de boletines terminada",
+    "error_subject": "Carga de boletines con errores",
 }
 
 

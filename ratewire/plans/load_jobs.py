@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratewire.operators import gate as G
 from ratewire.operators import profile as P
@@ -83,7 +82,7 @@ def replay_verdicts(
     """replay_gate for both targets: target, snapshot_id, source_id, period, accepted."""
     parts = []
     for target in ("max", "other"):
-        marks = G.high_water_marks(sources, stored[target], target, default_base)
+        marks = G.high_water_marks(sources, stored[target], target, default_base, every_publisher=True)
         verdict = G.replay_gate(considered_snapshots(b, target), marks, default_base)
         parts.append(
             verdict.select(F.lit(target).alias("target"), "snapshot_id", "source_id", "period", "accepted")
@@ -177,7 +176,7 @@ def incremental_load(
     b = Bulletins(read_table(spark, tables_dir, "page_snapshots"))
     batch = b.segment_rates()
     marks = G.high_water_marks(
-        read_table(spark, tables_dir, "rate_sources"), _stored(spark, target_path, "max"), "max", default_base
+        read_table(spark, tables_dir, "rate_sources"), _stored(spark, target_path, "max"), "max", default_base, every_publisher=True
     )
     verdicts = materialize(G.gate_verdicts(batch, marks, default_base))
     passing = verdicts.where("passes").select("source_id")
@@ -219,12 +218,19 @@ class Warehouse:
         )
 
 
-TARGET_TABLE_NAMES = {"max": "TASA_MAXIMA_SEGMENTO", "other": "OTRAS_TASAS"}
+TARGET_TABLE_NAMES = {"max": "TASA_MAXIMA_SEGMENTO", "other": "OTRAS_TASAS_REF"}
 
 
 def _append_target(rows: DataFrame, path: str, target: str) -> int:
-    """Append to a target, creating it from inferred types if it does not exist yet."""
-    out = create_and_load(rows, path, TARGET_TABLE_NAMES[target]).first()
+    """Append to a target, creating it if it does not exist yet.
+
+    A first batch may be small, so its values can't set the types that later loads need: a new
+    target gets those of the declared schema.  No rows create no target.
+    """
+    if rows.isEmpty():
+        return 0
+    types = [(f.name, TG.sql_type_of(f.dataType)) for f in TARGET_SCHEMAS[target].fields]
+    out = create_and_load(rows, path, TARGET_TABLE_NAMES[target], types).first()
     return int(out["appended"])
 
 
@@ -280,7 +286,7 @@ def plan_ingest(
             F.coalesce("other_rows", F.lit(0)).cast("long").alias("other_rows"),
         )
     )
-    return IngestPlan(materialize(outcome), rejects, seg, oth, started)
+    return IngestPlan(materialize(outcome), rejects, materialize(seg), materialize(oth), started)
 
 
 def apply_ingest(
@@ -292,28 +298,35 @@ def apply_ingest(
 ) -> None:
     """Write a planned run: quarantine, both targets, then the run tables.
 
-    ``write_quarantine(rejects)`` stores the quarantine list; by default it replaces the
-    quarantine table.  A failure is recorded as a run error and raised again.
+    ``write_quarantine(rejects)`` stores the quarantine list; by default snapshots that the
+    quarantine table does not hold yet are added to it.  A failure is recorded as a run error,
+    beside the loads that were done before it, and raised again.
     """
     if write_quarantine is None:
 
         def write_quarantine(rejects: DataFrame) -> None:
-            rejects.write.mode("overwrite").parquet(warehouse.quarantine)
+            held = TG.read_target(spark, warehouse.quarantine, rejects.schema)
+            if held is not None:
+                rejects = rejects.join(held.select("snapshot_id"), "snapshot_id", "left_anti").select(rejects.columns)
+            TG.append(rejects, warehouse.quarantine)
 
     per_source = plan.outcome.groupBy("source_id").agg(
         F.sum("segment_rows").alias("seg_rows"), F.sum("other_rows").alias("oth_rows")
     )
     run_base = _next_run_id(spark, warehouse)
     errors: list[str] = []
+    loaded: dict[str, DataFrame] = {}
     try:
         write_quarantine(plan.rejects)
         _append_target(conform_segment_rates(plan.segment_rows), warehouse.max_rates, "max")
+        loaded["max"] = plan.segment_rows
         _append_target(conform_other_rates(plan.other_rows), warehouse.other_rates, "other")
+        loaded["other"] = plan.other_rows
     except Exception as exc:
         errors.append(f"{type(exc).__name__}: {exc}")
-        _record_run(spark, warehouse, run_base, per_source, plan.segment_rows, plan.other_rows, plan.started, host, errors)
         raise
-    _record_run(spark, warehouse, run_base, per_source, plan.segment_rows, plan.other_rows, plan.started, host, errors)
+    finally:
+        _record_run(spark, warehouse, run_base, per_source, loaded, plan.started, host, errors)
 
 
 def bulletin_ingest(
@@ -348,8 +361,7 @@ def _record_run(
     warehouse: Warehouse,
     run_base: int,
     per_source: DataFrame,
-    seg: DataFrame,
-    oth: DataFrame,
+    loaded: dict[str, DataFrame],
     started,
     host: str,
     errors: list[str],
@@ -359,7 +371,8 @@ def _record_run(
     numbered = per_source.select("source_id").rdd.zipWithIndex().map(
         lambda pair: (pair[0]["source_id"], run_base + 1 + pair[1])
     )
-    ids = spark.createDataFrame(numbered, "source_id bigint, run_id bigint")
+    # Stored, so that all three tables get the same ids.
+    ids = materialize(spark.createDataFrame(numbered, "source_id bigint, run_id bigint"))
     runs = ids.select(
         "run_id",
         "source_id",
@@ -368,9 +381,9 @@ def _record_run(
         F.current_timestamp().alias("ended_at"),
         F.lit(1 if errors else 0).alias("exit_code"),
     )
-    loads = []
-    for seq, (target, rows) in enumerate((("max", seg), ("other", oth)), start=1):
-        loads.append(
+    TG.append(runs.select(*[f.name for f in INGEST_RUNS.fields]), warehouse.ingest_runs)
+    for seq, (target, rows) in enumerate(loaded.items(), start=1):
+        loads = (
             rows.groupBy("source_id")
             .agg(F.max("period").alias("period"), F.count(F.lit(1)).alias("processed"))
             .join(ids, "source_id")
@@ -383,8 +396,7 @@ def _record_run(
                 F.col("processed").alias("loaded"),
             )
         )
-    TG.append(runs.select(*[f.name for f in INGEST_RUNS.fields]), warehouse.ingest_runs)
-    TG.append(loads[0].unionByName(loads[1]).select(*[f.name for f in RUN_LOADS.fields]), warehouse.run_loads)
+        TG.append(loads.select(*[f.name for f in RUN_LOADS.fields]), warehouse.run_loads)
     if errors:
         numbered_errors = F.array(
             *[F.struct(F.lit(i + 1).alias("seq"), F.lit(m).alias("message")) for i, m in enumerate(errors)]
@@ -452,16 +464,3 @@ def run_outbox(spark: SparkSession, tables_dir: str, outbox_path: str, **setting
     """Queue one notification per run that loaded something or failed."""
     rows = materialize(run_outbox_rows(spark, tables_dir, **settings))
     return queue_outbox(rows, outbox_path)
-
-
-OUTBOX_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("recipient_name", T.StringType()),
-        T.StructField("recipient_users", T.StringType()),
-        T.StructField("subject", T.StringType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("sent", T.IntegerType()),
-        T.StructField("queued_at", T.TimestampType()),
-    ]
-)

@@ -27,8 +27,12 @@ from ratewire.sources.targets import read_target, target_exists
 
 
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """New Parquet files of ``folder`` as a stream, read with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """New Parquet files of ``folder`` as a stream, read with a declared schema.
+
+    Files count however old they are: archives are often copied with their old times, and by
+    default the source skips what is a week older than its newest file.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
