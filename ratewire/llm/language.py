@@ -95,9 +95,9 @@ class Languages:
         counts = np.zeros((len(texts), len(self.names)))
         for k, table in enumerate(self.tables):
             width, flat = table.shape[1], table.ravel()
-            restart = np.maximum(table[1], 1)
-            state = np.ones(len(order), dtype=np.int32)
-            ended = np.ones(len(order), dtype=np.int32)
+            # From state 0 every symbol begins a phrase; so does what follows an unknown one.
+            begun = np.zeros(len(order), dtype=np.int32)
+            state = np.zeros(len(order), dtype=np.int32)
             for step in range(STRETCH):
                 n = running[step]
                 if not n:
@@ -105,9 +105,9 @@ class Languages:
                 symbol = codes[begin[:n] + step]
                 after = flat[state[:n] * np.int64(width) + symbol]
                 none = after == 0
-                ended[:n] += none
-                state[:n] = np.where(none, restart[symbol], after)
-            counts[:, k] = np.bincount(owner, ended, len(texts))
+                begun[:n] += none
+                state[:n] = np.where(none, table[1][symbol], after)
+            counts[:, k] = np.bincount(owner, begun, len(texts))
         return counts
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
