@@ -81,7 +81,11 @@ def decode_ids(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            texts = [library.decode(ids) if ids else "" for ids in batch.column(ids_col).to_pylist()]
+            # One row's ids at a time: as Python numbers they take ten times the memory.
+            texts = [
+                library.decode(ids.values.to_numpy().tolist()) if ids.is_valid and len(ids) else ""
+                for ids in batch.column(ids_col)
+            ]
             kept = [c for c in batch.schema.names if c != text_col]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(texts, pa.string())], [*kept, text_col]
