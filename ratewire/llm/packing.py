@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import heapq
 import math
-import re
 import zlib
 from collections.abc import Iterator
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,10 @@ from tokenizers import Tokenizer
 from ratewire.llm.storage import stored
 from ratewire.llm.word_table import WordTable
 
-SPACE = re.compile("[ \t\r\n]+")
+#: A control character that stands between words which are encoded in one call.
+BREAK = "\0"
+#: So many words at most are encoded in one call.
+TOGETHER = 10_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -36,23 +39,58 @@ def cut_into_pieces(
 
     Returns a row per piece: doc_id, start (ids of the document before it), length, ids_crc32
     (over little-endian unsigned 32-bit ids) and doc_tokens. A null text counts as empty: one
-    piece with the end id. Repeated rows give repeated pieces. The tokenizer must drop white
-    space, so that the ids of a text are those of its words.
+    piece with the end id. Repeated rows give repeated pieces. The tokenizer must know
+    every byte and drop white space, so that the ids of a text are those of its words.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
-        table = WordTable(
-            lambda word: np.array(
-                tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4"
-            ).tobytes()
-        )
+        model = tokenizer.model
+        # Where letters are only put in lower case and never parted, the model alone gives their ids.
+        letters = ascii_letters
+        if tokenizer.normalizer:
+            letters = tokenizer.normalizer.normalize_str(letters)
+        if tokenizer.pre_tokenizer:
+            letters = [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letters)]
+        direct = letters == [ascii_letters.lower()]
+
+        def encode(word: str) -> bytes:
+            if direct and word.isascii() and word.isalpha():
+                ids = [token.id for token in model.tokenize(word.lower())]
+            else:
+                ids = tokenizer.encode(word, add_special_tokens=False).ids
+            return np.array(ids, dtype="<u4").tobytes()
+
+        table = WordTable(encode)
         end = np.array([end_id], dtype="<u4").tobytes()
+        stop = tokenizer.encode(BREAK, add_special_tokens=False).ids
+
+        def add_new(words: list[str]) -> None:
+            """Encode the other words that the table lacks together: for one word, much of a
+            call's time goes into the call itself."""
+            new = list({
+                w for w in words
+                if w not in table and not (direct and w.isascii() and w.isalpha())
+                and len(w) <= table.longest and BREAK not in w
+            })
+            for first in range(0, len(new), TOGETHER):
+                some = new[first : first + TOGETHER]
+                joined = f" {BREAK} ".join([*some, ""])
+                encoded = tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0]
+                ids = np.array(encoded.ids, dtype="<u4")
+                data, start = ids.tobytes(), 0
+                for word, stops in zip(some, (4 * np.flatnonzero(ids == stop[0])).tolist(), strict=True):
+                    table[word] = data[start:stops]
+                    start = stops + 4
+
         for batch in batches:
             rows = []
             for doc_id, text in zip(*(batch.column(i).to_pylist() for i in (0, 1)), strict=True):
-                ids = b"".join(map(table.__getitem__, SPACE.split(text or ""))) + end
+                words = (text or "").replace("\n", " ").split(" ")
+                if len(stop) == 1:
+                    add_new(words)
+                ids = b"".join(map(table.__getitem__, words)) + end
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     piece = ids[4 * start : 4 * (start + capacity)]
