@@ -140,23 +140,22 @@ def label_value_pairs(tokens: DataFrame) -> DataFrame:
 
 
 def category_union(pairs: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Tag term-rate and other-rate pairs with their category and stack them (bag union).
+    """Tag term-rate and other-rate pairs with their category, in one pass.
 
     Keeps pairs whose label is text and value a number; label is as found, rate rounded.
     """
-    good = pairs.where(F.col("label_txt").isNotNull() & F.col("value_num").isNotNull())
-
-    def part(record: int, category: str) -> DataFrame:
-        return good.where(F.col("record_idx") == record).select(
-            BODY,
-            F.lit(category).alias("category"),
-            "pair_idx",
-            F.col("label_txt").alias("label"),
-            round_rate("value_num").alias("rate"),
-        )
-
-    return part(layout.term_record, layout.term_category).unionByName(
-        part(layout.other_record, layout.other_category)
+    record = F.col("record_idx")
+    category = F.when(record == layout.term_record, layout.term_category).when(
+        record == layout.other_record, layout.other_category
+    )
+    return pairs.where(
+        category.isNotNull() & F.col("label_txt").isNotNull() & F.col("value_num").isNotNull()
+    ).select(
+        BODY,
+        category.alias("category"),
+        "pair_idx",
+        F.col("label_txt").alias("label"),
+        round_rate("value_num").alias("rate"),
     )
 
 

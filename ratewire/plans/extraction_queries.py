@@ -318,7 +318,7 @@ def layout_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).alias("sig")
     )
     bad = b.stats.where(F.col("page_bad")).select(BODY).distinct().withColumn("invalid", F.lit(True))
-    per_body = b.bodies.select(BODY).join(sig, BODY, "left").join(bad, BODY, "left").select(
+    per_body = b.body_keys.join(sig, BODY, "left").join(bad, BODY, "left").select(
         BODY,
         F.when(F.col("invalid"), F.lit("invalid")).otherwise(F.coalesce("sig", F.lit(""))).alias("signature"),
     )
