@@ -62,7 +62,7 @@ def cut_into_pieces(
                 ids = tokenizer.encode(word, add_special_tokens=False).ids
             return np.array(ids, dtype="<u4").tobytes()
 
-        table = WordTable(encode)
+        table = WordTable(encode, most=1_000_000)
         end = np.array([end_id], dtype="<u4").tobytes()
         stop = tokenizer.encode(BREAK, add_special_tokens=False).ids
 
