@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ratewire.llm.storage import stored
 from ratewire.llm.word_table import WordTable
 
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -70,10 +71,17 @@ def telling_features(sets: list[set[str]], labels: np.ndarray) -> dict[str, floa
     return telling
 
 
-def train(documents: list[tuple[str, int]], steps: int = 300, rate: float = 0.1) -> ToxicWords:
+def train(
+    documents: list[tuple[str, int]], shares: tuple[float, float] = (1, 1), steps: int = 300, rate: float = 0.1
+) -> ToxicWords:
     """Fit weights on (text, label) pairs. Only words and stems that clearly mark documents
-    labelled 1 carry weight, and no weight is negative: no word excuses another."""
+    labelled 1 carry weight, and no weight is negative: no word excuses another.
+
+    ``shares`` says how much of each label's texts (0, 1) the pairs are. A label of which less
+    is there counts for more, so that scores are right for all texts and not for the sample."""
     labels = np.array([label for _, label in documents], dtype=float)
+    counts_for = 1 / np.array(shares)[labels.astype(int)]
+    counts_for /= counts_for.mean()
     table = WordTable(word_features)
     sentences = [[s.split() for s in SENTENCE.findall(text.lower())] for text, _ in documents]
     telling = telling_features(
@@ -104,7 +112,7 @@ def train(documents: list[tuple[str, int]], steps: int = 300, rate: float = 0.1)
         p = np.clip(-np.expm1(harmless), 1e-9, 1)
         # The loss falls by (label - p) / p for each unit of a sentence's score, as
         # d log(1 - score) / d logit = -score.
-        pull = (p - labels) / p
+        pull = counts_for * (p - labels) / p
         slope = pull[owner] * score
         gradient = np.append(
             np.bincount(column, slope[row], len(numbers)),
@@ -122,21 +130,23 @@ def learn_toxicity(
     id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
 ) -> ToxicWords:
     """Train on the labelled documents, up to ``most`` distinct texts of each label in the
-    order of their hashes. Null texts, ids and labels teach nothing."""
+    order of their hashes, weighted by how many texts they stand for. Null texts, ids and
+    labels teach nothing."""
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where(
         "label in (0, 1)").groupBy("id").agg(F.max("label").cast("int").alias("label"))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).where(F.col(text_col).isNotNull())
     first = Window.partitionBy("label").orderBy("hash")
-    chosen = (  # at most 2 x ``most`` rows
-        rows.join(marks, "id").groupBy("label", "hash").agg(F.min("id").alias("id"))
-        .withColumn("n", F.row_number().over(first)).where(F.col("n") <= most)
-    )
+    texts = stored(rows.join(marks, "id").groupBy("label", "hash").agg(F.min("id").alias("id")), "labelled-texts")
+    sizes = {row.label: row["count"] for row in texts.groupBy("label").count().collect()}
+    shares = tuple(min(1, most / sizes.get(label, 1)) for label in (0, 1))
+    # At most 2 x ``most`` rows.
+    chosen = texts.withColumn("n", F.row_number().over(first)).where(F.col("n") <= most)
     found = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
         .join(F.broadcast(chosen), ["id", "hash"]).select("hash", "text", "label").distinct()
         .orderBy("label", "hash").toArrow()
     )
-    return train(list(zip(found["text"].to_pylist(), found["label"].to_pylist(), strict=True)))
+    return train(list(zip(found["text"].to_pylist(), found["label"].to_pylist(), strict=True)), shares)
 
 
 def score_toxicity(
