@@ -50,7 +50,15 @@ class ToxicWords:
 
     def table(self) -> WordTable:
         known, none = self.weights, (0.0, 0.0)
-        return WordTable(lambda word: max((known.get(f, none) for f in word_features(word)), default=none)[1])
+        starts = {feature[:3] for feature in known}
+
+        def weight(word: str) -> float:
+            # Most words are new and start like none of the features.
+            if word[:3] not in starts and (word.isalpha() or word[:-1].isalpha() and not word[-1].isalnum()):
+                return 0.0
+            return max((known.get(f, none) for f in word_features(word)), default=none)[1]
+
+        return WordTable(weight)
 
 
 def telling_features(sets: list[set[str]], labels: np.ndarray) -> dict[str, float]:
