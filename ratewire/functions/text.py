@@ -173,6 +173,12 @@ def period_months(c: Column | str) -> Column:
     return F.floor(p / 100) * 12 + F.pmod(p, F.lit(100))
 
 
+def months_period(c: Column | str) -> Column:
+    """The ``YYYYMM`` period of a count of months, the inverse of ``period_months``."""
+    index = _col(c) - 1
+    return (F.floor(index / 12) * 100 + F.pmod(index, F.lit(12)) + 1).cast("int")
+
+
 def valid_period(c: Column | str) -> Column:
     """True when the period's last two digits are a month 01..12."""
     m = F.pmod(F.abs(_col(c)), F.lit(100))

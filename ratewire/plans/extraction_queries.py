@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewire.functions.text import (
     clean_text,
+    months_period,
     normalize_name,
     period_months,
     round_rate,
@@ -443,18 +444,14 @@ def published_month_gaps(accepted: DataFrame) -> DataFrame:
         F.lead("first_fetch").over(w).alias("next_fetch"),
     ).where(F.col("next_m") - F.col("m") > 1)
 
-    def as_period(c):
-        index = c - 1
-        return (F.floor(index / 12) * 100 + F.pmod(index, F.lit(12)) + 1).cast("int")
-
     missing = paired.select(
         "*", F.explode(F.sequence(F.col("m") + 1, F.col("next_m") - 1)).alias("missing_m")
     )
     return missing.select(
         "source_id",
-        as_period(F.col("missing_m")).alias("period"),
-        as_period(F.col("m")).alias("before_period"),
-        as_period(F.col("next_m")).alias("after_period"),
+        months_period("missing_m").alias("period"),
+        months_period("m").alias("before_period"),
+        months_period("next_m").alias("after_period"),
         F.col("first_fetch").alias("before_first_fetch"),
         F.col("next_fetch").alias("after_first_fetch"),
         (F.col("next_m") - F.col("m") - 1).cast("int").alias("gap_months"),
@@ -469,3 +466,45 @@ def archive_period_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     bulletin was skipped by the publisher, missed by the crawl or quarantined.
     """
     return published_month_gaps(bulletins(spark, tables_dir).accepted_pages())
+
+
+def published_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which rates each publisher showed for a month and segment, from when until when."""
+    return figure_history(bulletins(spark, tables_dir))
+
+
+def figure_history(b: Bulletins) -> DataFrame:
+    """One row per publisher, month, segment and unbroken run of snapshots with equal figures.
+
+    Only snapshots whose page differs from the one before can begin or end a run. They are
+    found per fetch day first and then among what the days left, so no task orders all
+    snapshots of a publisher that is fetched very often. Of several rows of a segment on one
+    page, the largest maximum rate counts, then the largest referential rate.
+    """
+    figures = b.body_segment_rates.groupBy(BODY, "period", "segment").agg(
+        F.max(F.struct("max_rate", "ref_rate")).alias("figure")
+    )
+    pages = b.page_bodies.join(figures.select(BODY, "period").distinct(), BODY).withColumn("day", fetch_day())
+    for keys in (["source_id", "period", "day"], ["source_id", "period"]):
+        order = Window.partitionBy(*keys).orderBy("fetched_at", "snapshot_id")
+        # Dealt by all keys: the join above leaves the pages dealt by body.
+        pages = (
+            pages.repartition(*keys).withColumn("before", F.lag(BODY).over(order))
+            .where(F.col("before").isNull() | (F.col("before") != F.col(BODY)))
+        )
+    pages = pages.withColumns({"place": F.row_number().over(order), "next_at": F.lead("fetched_at").over(order)})
+    by_segment = Window.partitionBy("source_id", "period", "segment").orderBy("place")
+    goes_on = (F.lag("place").over(by_segment) == F.col("place") - 1) & (F.lag("figure").over(by_segment) == F.col("figure"))
+    return (
+        pages.join(figures, [BODY, "period"])
+        .withColumn("begins", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+        .withColumn("version", F.sum("begins").over(by_segment).cast("int"))
+        .groupBy("source_id", "period", "segment", "version")
+        .agg(
+            F.first("figure").alias("figure"),
+            F.min_by("snapshot_id", "place").alias("snapshot_id"),
+            F.min_by("fetched_at", "place").alias("known_from"),
+            F.max_by("next_at", "place").alias("known_to"),
+        )
+        .select("source_id", "period", "segment", "version", "figure.*", "snapshot_id", "known_from", "known_to")
+    )

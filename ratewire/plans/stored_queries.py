@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewire.functions.text import period_months, utc_date, utc_month, valid_period
+from ratewire.functions.text import months_period, period_months, utc_date, utc_month, valid_period
 from ratewire.operators import gate as G
 from ratewire.operators import profile as P
 from ratewire.plans.extraction_queries import bulletins
+from ratewire.session import materialize
 from ratewire.sources.tables import read_table
 
 # Base period used for a publisher with nothing stored and no base of its own.
@@ -351,3 +352,25 @@ def publisher_rate_spread(spark: SparkSession, tables_dir: str, accuracy: int =
         "publishers",
         (F.col("max_rate").cast("double") - F.col("median_rate")).alias("deviation"),
     )
+
+
+def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publisher and month, how often it was fetched and how often with a page.
+
+    Months run without gaps from the first to the last fetch of any publisher, so a month
+    without a row's worth of fetches shows a crawl outage and not a skipped bulletin.
+    """
+    ok = F.coalesce((F.col("http_status") == 200) & (F.length("content") > 0), F.lit(False))
+    fetched = materialize(
+        _t(spark, tables_dir, "page_snapshots")
+        .groupBy("source_id", period_months(utc_month("fetched_at")).cast("int").alias("m"))
+        .agg(F.count("*").alias("fetches"), F.sum(ok.cast("long")).alias("ok"))
+    )
+    first, last = fetched.agg(F.min("m"), F.max("m")).first()
+    publishers = _t(spark, tables_dir, "rate_sources").select("source_id").union(fetched.select("source_id")).distinct()
+    months = F.array().cast("array<int>") if first is None else F.sequence(F.lit(first), F.lit(last))
+    counts = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("fetches", "ok")}
+    return (
+        publishers.withColumn("m", F.explode(months)).join(fetched, ["source_id", "m"], "left").withColumns(counts)
+        .select("source_id", months_period("m").alias("month"), "fetches", "ok", (F.col("fetches") > 0).alias("fetched"))
+    )

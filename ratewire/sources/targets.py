@@ -2,14 +2,18 @@
 
 A target is a folder of Parquet files.  Its storage types (``NAME TYPE`` per column, as
 inferred or given when it was created) live in a ``_storage_types`` sub-folder, which
-Parquet readers skip because of the leading underscore.  Appends go through Spark's file
-commit protocol: task files land in a temporary area and become visible only when the
-job commits, so a failed append leaves nothing behind.
+Parquet readers skip because of the leading underscore.
+
+A batch is first written whole to a folder of its own under ``_pending`` and then moved into
+the target file by file.  A batch that failed to be written never shows.  If a job stops
+between two moves, the next one to read or append to the target moves the rest first, so a
+month is never taken for loaded when only a part of it is there.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TYPES_FOLDER = "_storage_types"
+PENDING_FOLDER = "_pending"
 
 
 def _types_path(path: str) -> str:
@@ -32,6 +37,7 @@ def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """
     if not target_exists(spark, path):
         return None
+    finish_appends(spark, path)
     try:
         stored = spark.read.parquet(path)
     except AnalysisException as exc:
@@ -43,10 +49,14 @@ def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 def target_exists(spark: SparkSession, path: str) -> bool:
     """Whether a target folder exists, asked of its file system (errors propagate)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    fs, place = _files(spark, path)
+    return bool(fs.exists(place(path)))
+
+
+def _files(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and what turns a text into its kind of path."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return place(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
 def stored_types(spark: SparkSession, path: str) -> list[tuple[str, str]] | None:
@@ -86,8 +96,55 @@ def append(df: DataFrame, path: str) -> int:
     """Append ``df`` to the target folder and return the number of rows written.
 
     The count is observed while writing, so the batch is computed once.  A failed write
-    raises and, by the commit protocol, leaves no partial files visible.
+    raises and leaves the target as it was.
     """
+    path = path.rstrip("/")
+    batch = f"{path}/{PENDING_FOLDER}/{uuid.uuid4().hex}"
     obs = Observation("append")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(batch)
+    finish_appends(df.sparkSession, path)
+    fs, place = _files(df.sparkSession, path)
+    fs.delete(place(batch), True)  # emptied by the moves
     return int(obs.get.get("rows", 0))
+
+
+def finish_appends(spark: SparkSession, path: str) -> None:
+    """Move the files of all completely written batches into the target."""
+    path = path.rstrip("/")
+    fs, place = _files(spark, path)
+    pending = place(f"{path}/{PENDING_FOLDER}")
+    if not fs.exists(pending):
+        return
+    for batch in fs.listStatus(pending):
+        files = fs.listStatus(batch.getPath())
+        if not any(f.getPath().getName() == "_SUCCESS" for f in files):
+            continue  # stopped while writing, or still being written
+        for file in files:
+            name = file.getPath().getName()
+            if name.startswith("part-") and not fs.rename(file.getPath(), place(f"{path}/{name}")):
+                raise OSError(f"could not move {file.getPath()} into {path}")
+
+
+def write_beside(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new version of the target at ``path``, in the target's stored types, to
+    a folder beside it; returns that folder."""
+    spark = df.sparkSession
+    folder = f"{path.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+    types = None
+    if target_exists(spark, path):
+        kept = spark.read.parquet(path).schema.fields
+        df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in kept])
+        types = stored_types(spark, path)
+    df.write.parquet(folder)
+    if types:
+        write_types(spark, folder, types)
+    return folder
+
+
+def take_place(spark: SparkSession, folder: str, path: str) -> None:
+    """Put a complete new version at ``path``; the old one is kept as ``<folder>-before``."""
+    fs, place = _files(spark, path)
+    if target_exists(spark, path) and not fs.rename(place(path), place(f"{folder}-before")):
+        raise OSError(f"could not set {path} aside")
+    if not fs.rename(place(folder), place(path)):
+        raise OSError(f"could not move {folder} to {path}")
