@@ -88,27 +88,29 @@ OUTBOX_DEFAULTS = {
 }
 
 
-def run_outbox_rows(
-    spark: SparkSession,
-    tables_dir: str,
-    queued_at: _dt.datetime | None = None,
-    **settings: str,
+def notifications(
+    runs: DataFrame, loads: DataFrame, errors: DataFrame, queued_at: _dt.datetime | None = None, **settings: str
 ) -> DataFrame:
     """Notification rows: one per run that loaded something or recorded errors."""
     opts = {**OUTBOX_DEFAULTS, **settings}
     when = F.lit(queued_at) if queued_at is not None else F.current_timestamp()
     return A.outbox_rows(
-        _t(spark, tables_dir, "ingest_runs"),
-        _t(spark, tables_dir, "run_loads"),
-        _t(spark, tables_dir, "run_errors"),
-        opts["recipient_name"],
-        opts["recipient_users"],
-        when,
-        opts["success_subject"],
-        opts["error_subject"],
+        runs, loads, errors, opts["recipient_name"], opts["recipient_users"], when,
+        opts["success_subject"], opts["error_subject"],
     )
 
 
+def run_outbox_rows(
+    spark: SparkSession,
+    tables_dir: str,
+    queued_at: _dt.datetime | None = None,
+    **settings: str,
+) -> DataFrame:
+    """``notifications`` for all recorded runs of ``tables_dir``."""
+    runs, loads, errors = (_t(spark, tables_dir, name) for name in ("ingest_runs", "run_loads", "run_errors"))
+    return notifications(runs, loads, errors, queued_at, **settings)
+
+
 def log_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's last summary line parsed into its fields."""
     return A.log_run_status(_t(spark, tables_dir, "run_log_lines"))

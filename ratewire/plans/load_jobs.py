@@ -21,7 +21,7 @@ from ratewire.operators import gate as G
 from ratewire.operators import profile as P
 from ratewire.operators.extract import BODY
 from ratewire.operators.extract import for_snapshots
-from ratewire.plans.audit_queries import run_outbox_rows
+from ratewire.plans.audit_queries import notifications, run_outbox_rows
 from ratewire.plans.bulletins import Bulletins
 from ratewire.plans.extraction_queries import conform_other_rates, conform_segment_rates
 from ratewire.plans.stored_queries import DEFAULT_BASE_PERIOD
@@ -202,6 +202,7 @@ class Warehouse:
     ingest_runs: str
     run_loads: str
     run_errors: str
+    outbox: str
     scratch: str
 
     @classmethod
@@ -214,6 +215,7 @@ class Warehouse:
             ingest_runs=f"{root}/ingest_runs",
             run_loads=f"{root}/run_loads",
             run_errors=f"{root}/run_errors",
+            outbox=f"{root}/outbox",
             scratch=scratch,
         )
 
@@ -295,12 +297,14 @@ def apply_ingest(
     warehouse: Warehouse,
     host: str = "spark",
     write_quarantine=None,
+    notify: bool = True,
 ) -> None:
     """Write a planned run: quarantine, both targets, then the run tables.
 
     ``write_quarantine(rejects)`` stores the quarantine list; by default snapshots that the
     quarantine table does not hold yet are added to it.  A failure is recorded as a run error,
-    beside the loads that were done before it, and raised again.
+    beside the loads that were done before it, and raised again.  With ``notify``, runs that
+    loaded something or failed queue a notification, if the warehouse has an outbox table.
     """
     if write_quarantine is None:
 
@@ -327,6 +331,23 @@ def apply_ingest(
         raise
     finally:
         _record_run(spark, warehouse, run_base, per_source, loaded, plan.started, host, errors)
+        if notify and TG.target_exists(spark, warehouse.outbox):
+            _notify(spark, warehouse, run_base)
+
+
+def _notify(spark: SparkSession, warehouse: Warehouse, run_base: int) -> None:
+    """Queue the notifications of the runs recorded after ``run_base``."""
+
+    def recorded(path: str, schema) -> DataFrame:
+        rows = TG.read_target(spark, path, schema)
+        return (spark.createDataFrame([], schema) if rows is None else rows).where(F.col("run_id") > run_base)
+
+    rows = notifications(
+        recorded(warehouse.ingest_runs, INGEST_RUNS),
+        recorded(warehouse.run_loads, RUN_LOADS),
+        recorded(warehouse.run_errors, RUN_ERRORS),
+    )
+    queue_outbox(rows, warehouse.outbox)
 
 
 def bulletin_ingest(
@@ -336,17 +357,18 @@ def bulletin_ingest(
     warehouse: Warehouse,
     host: str = "spark",
     default_base: int = DEFAULT_BASE_PERIOD,
+    notify: bool = True,
 ) -> DataFrame:
     """One whole ingest run over a snapshot table.
 
     Extracts both rate tables, quarantines bad pages, gates each publisher and target by
     replaying its snapshots in fetch order against the stored mark, appends the accepted
-    rows to both targets (creating a missing one from inferred types) and records the run
-    in the run tables.  Returns one row per snapshot: snapshot_id, source_id, period,
+    rows to both targets (creating a missing one), records the run in the run tables and
+    queues notifications.  Returns one row per snapshot: snapshot_id, source_id, period,
     outcome (``rejected``, ``loaded`` or ``refused``), segment_rows, other_rows.
     """
     plan = plan_ingest(spark, snapshots, sources, warehouse, default_base)
-    apply_ingest(spark, plan, warehouse, host)
+    apply_ingest(spark, plan, warehouse, host, notify=notify)
     return plan.outcome
 
 
