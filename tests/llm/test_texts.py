@@ -141,3 +141,12 @@ def test_main_text_of_a_page():
       <p>First<br>line <b>bold<p>Short.</article><div id="comments"><p>I disagree</p></div><footer>&copy;</footer>"""
     assert main_text(page) == "A & B\n\nFirst line bold\n\nShort."
     assert main_text("") == "" and main_text("just text") == "just text"
+
+
+def test_toxicity_scores_fit_all_texts_and_not_the_sample():
+    """A made-up word in 30 toxic texts and 10 harmless ones, which stand for 10 or for 100."""
+    pairs = [("zorp", 1)] * 30 + [("zorp", 0)] * 10 + [("calm", 0)] * 90
+    for share, expected in ((1, 30 / 40), (0.1, 30 / 130)):
+        model = toxicity.train(pairs, (share, 1))
+        logit = model.base + model.table()["zorp"]
+        assert abs(1 / (1 + np.exp(-logit)) - expected) < 0.05
