@@ -66,9 +66,10 @@ def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
     word = mixed(np.add.reduceat(BYTES[letters] * powers[place], first) + lengths.astype(np.uint64))
     bounds = np.searchsorted(starts, sizes)
     sets = []
-    joined = np.zeros(max(0, len(word) - words + 1), dtype=np.uint64)
+    n = max(0, len(word) - words + 1)
+    joined = np.zeros(n, dtype=np.uint64)
     for i in range(words):
-        joined = mixed(joined * ODD + word[i : len(word) - words + 1 + i])
+        joined = mixed(joined * ODD + word[i : i + n])
     for a, b in zip(bounds, bounds[1:], strict=False):
         if b - a >= words:
             sets.append(np.unique(joined[a : b - words + 1]))

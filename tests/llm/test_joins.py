@@ -37,6 +37,15 @@ def test_similar_documents_and_their_groups(spark):
     assert not shingle_join.join_similar(docs.where("false")).collect()
 
 
+def test_short_texts_have_the_same_shingles_alone_and_among_others():
+    texts = [" ".join("abcdef"[:n]) for n in range(7)]
+    with np.errstate(over="ignore"):
+        alone = [shingle_join.shingle_sets([text], 5)[0].tolist() for text in texts]
+        together = [found.tolist() for found in shingle_join.shingle_sets(texts, 5)]
+    assert alone == together
+    assert [len(found) for found in alone] == [len(shingles(text, 5)) for text in texts]
+
+
 def test_hamming_search_is_exact(spark):
     codes = np.random.default_rng(2).integers(-(2**63), 2**63, 600)
     codes[100:140] = codes[0]
