@@ -3,7 +3,8 @@
 Only whole documents are labelled, and a single sentence can make one toxic. So a sentence's
 score comes from its words, a document is toxic unless every sentence is harmless (noisy-or),
 and the words' weights are trained through that combination from the documents' labels. The
-sentence scores then show where the offence lies.
+sentence scores then show where the offence lies. What no known word explains counts once per
+document, so harmless sentences add nothing however many there are.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def word_features(word: str) -> tuple[str, ...]:
 
 @dataclass
 class ToxicWords:
-    """How telling each word or stem is, its weight, and the score any sentence starts from.
+    """How telling each word or stem is, its weight, and the score any document starts from.
 
     A word counts by its most telling feature alone, so that a stem and its forms share one
     weight.
@@ -101,22 +102,22 @@ def train(
     best = WordTable(
         lambda word: numbers.get(max(word_features(word), key=lambda f: telling.get(f, 0), default=""), -1)
     )
-    # Sentences with a feature, as (sentence, feature) pairs; the others only count.
-    owner, pairs, plain = [], [], np.zeros(len(labels))
+    # Sentences with a feature, as (sentence, feature) pairs; the others add nothing.
+    owner, pairs = [], []
     for doc, parts in enumerate(sentences):
         for part in parts:
             if known := [f for f in map(best.__getitem__, part) if f >= 0]:
                 pairs += [(len(owner), f) for f in known]
                 owner.append(doc)
-            else:
-                plain[doc] += 1
     owner, (row, column) = np.array(owner), np.array(pairs).T
     weights, base = np.full(len(numbers), 3.0), -5.0
     means, squares = np.zeros(len(numbers) + 1), np.zeros(len(numbers) + 1)
     for step in range(1, steps + 1):
         score = 1 / (1 + np.exp(-base - np.bincount(row, weights[column], len(owner))))
         rest = 1 / (1 + np.exp(-base))
-        harmless = np.bincount(owner, np.log1p(-np.minimum(score, 1 - 1e-9)), len(labels)) + plain * np.log1p(-rest)
+        # The base counts once; a sentence adds what its words raise its score above that.
+        own = np.log1p(-np.minimum(score, 1 - 1e-9)) - np.log1p(-rest)
+        harmless = np.bincount(owner, own, len(labels)) + np.log1p(-rest)
         p = np.clip(-np.expm1(harmless), 1e-9, 1)
         # The loss falls by (label - p) / p for each unit of a sentence's score, as
         # d log(1 - score) / d logit = -score.
@@ -124,7 +125,7 @@ def train(
         slope = pull[owner] * score
         gradient = np.append(
             np.bincount(column, slope[row], len(numbers)),
-            slope.sum() + (pull * plain * rest).sum(),
+            (slope - pull[owner] * rest).sum() + pull.sum() * rest,
         ) / len(labels)
         means = 0.9 * means + 0.1 * gradient
         squares = 0.99 * squares + 0.01 * gradient**2
@@ -166,12 +167,12 @@ def score_toxicity(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.table()
-        rest = float(np.log1p(np.exp(model.base)))  # -log(1 - score) of a sentence without a known word
+        rest = float(np.logaddexp(0, model.base))  # -log(1 - score) of a text without a known word
         for batch in batches:
             scores, places = [], []
             for text in batch.column(text_col).to_pylist():
-                harm, found = 0.0, []
                 text = text or ""
+                harm, found = rest if text else 0.0, []
                 low = text.lower()
                 if len(low) != len(text):  # a few capitals become two characters
                     low = "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
@@ -179,11 +180,9 @@ def score_toxicity(
                     weight = sum(map(table.__getitem__, sentence[0].split()))
                     if weight:
                         own = float(np.logaddexp(0, model.base + weight))
-                        harm += own
+                        harm += own - rest
                         if 1 - np.exp(-own) >= offending:
                             found.append({"start": sentence.start(), "end": sentence.end(), "score": 1 - np.exp(-own)})
-                    else:
-                        harm += rest
                 scores.append(float(-np.expm1(-harm)))
                 places.append(found)
                 table.trim()

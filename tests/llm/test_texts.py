@@ -150,3 +150,12 @@ def test_toxicity_scores_fit_all_texts_and_not_the_sample():
         model = toxicity.train(pairs, (share, 1))
         logit = model.base + model.table()["zorp"]
         assert abs(1 / (1 + np.exp(-logit)) - expected) < 0.05
+
+
+def test_length_alone_makes_no_text_toxic(spark):
+    """Made-up texts; some of those marked toxic hold no telling word."""
+    pairs = [("zorp here. calm day", 1)] * 40 + [("calm day. " * 30, 1)] * 5 + [("calm day. " * 30, 0)] * 400
+    docs = spark.createDataFrame([("calm day. " * 100_000,), ("calm day. " * 100_000 + "zorp here",)], "text string")
+    clean, toxic = toxicity.score_toxicity(docs, toxicity.train(pairs)).collect()
+    assert clean.toxicity < 0.1 and not clean.toxic_sentences
+    assert toxic.toxicity > 0.9 and len(toxic.toxic_sentences) == 1
