@@ -55,7 +55,8 @@ class ToxicWords:
 
         def weight(word: str) -> float:
             # Most words are new and start like none of the features.
-            if word[:3] not in starts and (word.isalpha() or word[:-1].isalpha() and not word[-1].isalnum()):
+            letters = word if word[-1:].isalnum() else word[:-1]  # without a mark at the end
+            if letters.isalpha() and letters[:3] not in starts:
                 return 0.0
             return max((known.get(f, none) for f in word_features(word)), default=none)[1]
 

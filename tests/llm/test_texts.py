@@ -159,3 +159,12 @@ def test_length_alone_makes_no_text_toxic(spark):
     clean, toxic = toxicity.score_toxicity(docs, toxicity.train(pairs)).collect()
     assert clean.toxicity < 0.1 and not clean.toxic_sentences
     assert toxic.toxicity > 0.9 and len(toxic.toxic_sentences) == 1
+
+
+def test_words_weigh_the_same_with_punctuation():
+    """Made-up weights; a word weighs what its most telling feature does."""
+    weights = {"a": (1.0, 2.0), "ab": (2.0, 3.0), "坏人": (2.0, 4.0), "zor-": (3.0, 5.0)}
+    table = toxicity.ToxicWords(weights, -5.0).table()
+    for word in ("a", "a,", "ab", "ab,", "(ab)", "坏人", "坏人。", "zorps!", "zor,", "abc,", "ab1", "7", ",", "b,"):
+        known = [weights[f] for f in toxicity.word_features(word) if f in weights]
+        assert table[word] == max(known, default=(0, 0.0))[1], word
