@@ -2,7 +2,7 @@
 
 Each language is known by a suffix automaton of labelled text. A text is parsed from left to
 right into the longest phrases that occur in that text; the language that needs the fewest
-phrases for its length wins. The automata are tables of next states, so many texts are parsed
+phrases for its length wins. Phrases from a small sample are shorter and count for less. The automata are tables of next states, so many texts are parsed
 side by side, one character of each at a time.
 """
 
@@ -81,6 +81,12 @@ class Languages:
         self.codes[[ord(c) for c in letters]] = list(symbols.values())
         self.tables = [suffix_automaton(self.samples[name], symbols) for name in self.names]
 
+        # A phrase is one of the places in the sample, or a letter that it lacks.
+        sizes = np.array([len(self.samples[name]) for name in self.names])
+        self.weights = np.log(sizes + len(letters))
+        # As texts in a language are as rare as its sample is small, very short ones need more to be in it.
+        self.rarity = np.log(sizes.max(initial=1) / sizes)
+
     def phrases(self, texts: list[str]) -> np.ndarray:
         """How many phrases each text takes, by language."""
         sizes = np.array([len(t) for t in texts])
@@ -122,7 +128,8 @@ class Languages:
         counts = np.concatenate(
             [self.phrases([cleaned[i] for i in known[a:b]]) for a, b in zip(cuts, cuts[1:], strict=False)]
         )
-        for i, row in zip(known, counts, strict=True):
+        costs = counts * self.weights + self.rarity
+        for i, row in zip(known, costs, strict=True):
             best = int(row.argmin())
             others = np.delete(row, best)
             found[i] = (self.names[best], float(1 - row[best] / (row[best] + others.min())) if len(others) else 1.0)
@@ -136,8 +143,7 @@ def learn_languages(
     """Gather labelled text: of each language up to ``texts`` distinct texts in the order of
     their hashes, a ``passage`` from the middle of each, at most ``sample`` characters in all.
 
-    Rows without text or language teach nothing. All languages get equally long samples, or
-    phrase counts would favour the longer one.
+    Rows without text or language teach nothing.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         "lang is not null and text is not null"
@@ -157,8 +163,7 @@ def learn_languages(
     for row in found:
         samples[row.lang] = (samples.get(row.lang, "") + " " + plain(row.text)).strip()
     samples = {k: v for k, v in samples.items() if v}
-    size = min([sample, *(len(v) for v in samples.values())])
-    return Languages({k: v[:size] for k, v in samples.items()})
+    return Languages({k: v[:sample] for k, v in samples.items()})
 
 
 def identify_languages(docs: DataFrame, languages: Languages, text_col: str = "text") -> DataFrame:

@@ -101,6 +101,18 @@ def test_languages_of_held_out_text(spark, sf_mid):
     assert {(r.lang_pred, r.lang_score) for r in language.identify_languages(odd, learned).collect()} == {("und", 0.0)}
 
 
+def test_a_tiny_language_leaves_the_others_their_samples(spark, sf_mid):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text", "lang")
+    # A made-up language of one text.
+    tiny = spark.createDataFrame([(-1, "hello world", "xx")], docs.schema)
+    learned = language.learn_languages(docs.where("doc_id % 4 <> 0").union(tiny))
+    assert len(learned.samples.pop("xx")) == 11 and min(map(len, learned.samples.values())) > 10_000
+    learned.samples["xx"] = "hello world"
+    rows = language.identify_languages(docs.where("doc_id % 4 = 0").union(tiny), learned).collect()
+    assert np.mean([r.lang_pred == r.lang for r in rows]) > 0.97
+    assert [r.doc_id for r in rows if r.lang_pred == "xx"] == [-1]
+
+
 def test_phrases_are_the_longest_matches():
     known = language.Languages({"a": "abracadabra", "b": "banana band"})
     known.build()
