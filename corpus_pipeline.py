@@ -15,7 +15,8 @@ from ratewire.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are in a language; those without a letter go."""
+    """Keep documents that are in a language; those without a letter, in a language that no other
+    document has, and encoded or random letters go."""
     languages = language.learn_languages(docs)
     found = language.identify_languages(docs, languages)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ STRETCH = 256
 #: Texts are parsed together up to about this many characters, which bounds the memory.
 TOGETHER = 2_000_000
 UNKNOWN = "und"
+#: The limit of phrases a letter for languages whose passages have too few letters to learn it.
+FEW, FEW_LIMIT = 1000, 0.6
 
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -69,9 +71,11 @@ def suffix_automaton(text: str, symbols: dict[str, int]) -> np.ndarray:
 
 @dataclass
 class Languages:
-    """Labelled text by language, and the automata that a task builds from it."""
+    """Labelled text by language, the phrases a letter up to which a text is in the language
+    (any number if not given), and the automata that a task builds from the samples."""
 
     samples: dict[str, str]
+    limits: dict[str, float] = field(default_factory=dict)
 
     def build(self) -> None:
         self.names = sorted(self.samples)
@@ -117,7 +121,8 @@ class Languages:
         return counts
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
-        """(language, score) of each text; ties go to the first name."""
+        """(language, score) of each text; ties go to the first name. Texts that don't fit their
+        best language are in none."""
         cleaned = [plain(t) for t in texts]
         known = [i for i, t in enumerate(cleaned) if t]
         found = [(UNKNOWN, 0.0)] * len(texts)
@@ -129,13 +134,41 @@ class Languages:
             [self.phrases([cleaned[i] for i in known[a:b]]) for a, b in zip(cuts, cuts[1:], strict=False)]
         )
         costs = counts * self.weights + self.rarity
-        for i, row in zip(known, costs, strict=True):
-            best = int(row.argmin())
+        for i, row, count in zip(known, costs, counts, strict=True):
+            best, size = int(row.argmin()), len(cleaned[i])
+            # The fewer letters, the more chance there is in the count.
+            if count[best] > self.limits.get(self.names[best], np.inf) * size + 2 * np.sqrt(size):
+                continue
             others = np.delete(row, best)
             found[i] = (self.names[best], float(1 - row[best] / (row[best] + others.min())) if len(others) else 1.0)
         return found
 
 
+def fitting_passages(passages: list[str], sample: int) -> tuple[list[str], float]:
+    """The passages that are in the language of most, and the limit of phrases a letter for that.
+
+    Each half of them is parsed against the other. The limit lies halfway between what they need
+    and what their letters need in random order.
+    """
+    if len(passages) < 2 or sum(map(len, passages)) < FEW:
+        return passages, FEW_LIMIT
+    rng = np.random.default_rng(1)
+    shuffled = ["".join(rng.permutation(list(text))) for text in passages]
+    rates, random_rates = np.zeros(len(passages)), np.zeros(len(passages))
+    sizes = np.array([len(text) for text in passages])
+    for half in (0, 1):
+        others = Languages({"": " ".join(passages[1 - half :: 2])[:sample]})
+        others.build()
+        rates[half::2] = others.phrases(passages[half::2])[:, 0] / sizes[half::2]
+        random_rates[half::2] = others.phrases(shuffled[half::2])[:, 0] / sizes[half::2]
+    limit = float(np.median(rates) + np.median(random_rates)) / 2
+    fits = rates <= limit + 2 / np.sqrt(sizes)
+    if fits.all() or not fits.any():
+        return passages, limit
+    # Without those that don't fit, others like them may stand out too.
+    return fitting_passages([text for text, fit in zip(passages, fits, strict=True) if fit], sample)
+
+
 def learn_languages(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     texts: int = 150, passage: int = 1000, sample: int = 20_000,
@@ -143,7 +176,8 @@ def learn_languages(
     """Gather labelled text: of each language up to ``texts`` distinct texts in the order of
     their hashes, a ``passage`` from the middle of each, at most ``sample`` characters in all.
 
-    Rows without text or language teach nothing.
+    Rows without text or language teach nothing, nor do passages unlike the others of their
+    language.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         "lang is not null and text is not null"
@@ -159,17 +193,21 @@ def learn_languages(
         .groupBy("lang", "hash").agg(F.min(F.substring("text", middle, F.lit(passage))).alias("text"))
         .orderBy("lang", "hash").collect()
     )
-    samples: dict[str, str] = {}
+    passages: dict[str, list[str]] = {}
     for row in found:
-        samples[row.lang] = (samples.get(row.lang, "") + " " + plain(row.text)).strip()
-    samples = {k: v for k, v in samples.items() if v}
-    return Languages({k: v[:sample] for k, v in samples.items()})
+        if text := plain(row.text):
+            passages.setdefault(row.lang, []).append(text)
+    fitting = {lang: fitting_passages(own, sample) for lang, own in passages.items()}
+    return Languages(
+        {lang: " ".join(own)[:sample] for lang, (own, _) in fitting.items()},
+        {lang: limit for lang, (_, limit) in fitting.items()},
+    )
 
 
 def identify_languages(docs: DataFrame, languages: Languages, text_col: str = "text") -> DataFrame:
     """``docs`` with lang_pred and lang_score (0 to 1: how much better than the second best).
 
-    Texts that are null or have no letter get ``und`` and 0. All rows and other columns stay.
+    Texts that are null, have no letter or fit no language get ``und`` and 0. All rows and other columns stay.
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

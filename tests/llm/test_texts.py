@@ -1,5 +1,6 @@
 """Operators on texts against brute-force versions, on rows made up for the tests."""
 
+import base64
 import os
 import re
 import zlib
@@ -113,6 +114,19 @@ def test_a_tiny_language_leaves_the_others_their_samples(spark, sf_mid):
     assert [r.doc_id for r in rows if r.lang_pred == "xx"] == [-1]
 
 
+def test_text_in_no_known_language_is_rejected(spark, sf_mid):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text", "lang").where("text rlike '[a-z]'")
+    # Made up: encoded data, random letters and a language without a sample, all labelled as English.
+    rng = np.random.default_rng(6)
+    odd = [base64.b64encode(rng.bytes(900)).decode() for _ in range(20)]
+    odd += ["".join(rng.choice(list("etaoinshrdlu   "), 900)) for _ in range(20)]
+    odd += ["Привет, это короткий текст на русском языке. " * 5, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. " * 3]
+    rows = [(-1 - i, text, "en") for i, text in enumerate(odd)] + [(-100, "hello world", "xx")]
+    both = docs.union(spark.createDataFrame(rows, docs.schema))
+    found = language.identify_languages(both, language.learn_languages(both)).collect()
+    assert {r.doc_id for r in found if r.lang_pred == language.UNKNOWN} == {-1 - i for i in range(len(odd))}
+
+
 def test_phrases_are_the_longest_matches():
     known = language.Languages({"a": "abracadabra", "b": "banana band"})
     known.build()
