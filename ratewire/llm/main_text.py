@@ -4,7 +4,8 @@ Markup is stripped so that every block element stands on a line of its own. The
 summed over a sliding window of lines surge where the article starts and dive where it ends.
 Lines inside elements that name themselves as something else than the article (menus, footers,
 adverts, forms, comments and the like) weigh nothing and are never kept, which lets short
-paragraphs of the article stay.
+paragraphs of the article stay. Where a page marks its article, all of that is kept, and surges
+and dives only decide on pages that don't.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S
 )
-NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 # HTML elements by what they do to text.
@@ -33,29 +34,37 @@ BLOCK = OTHER | {
     "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "legend",
     "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
-# Words in class names, ids and roles of what surrounds an article.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Whole class names, ids, roles and labels of what surrounds an article.
 SURROUNDINGS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner\w*|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|"
-    r"foot\w*|masthead|header|site-header|page-header|cookies?|consent|notices?|gdpr|popup|modal|overlay|"
-    r"newsletter|subscribe|signup|login|search\w*|share|sharing|social\w*|related|recommend\w*|"
-    r"comments?|comment-\w+|disqus|replies|respond|pagination|pager|toolbar|widget\w*|complementary|contentinfo|"
-    r"navigation|alert\w*|skip\w*)(?:$|[\s_-])",
+    r"(?:(?:site|page|main|top|bottom|left|right|global|primary|secondary|cookie|gdpr|social)[_-])?"
+    r"(?:ads?|advert|adverts|advertisement|advertising|adsense|banner|sponsor|sponsored|promo|promotion|nav|navbar|"
+    r"navigation|menu|breadcrumbs?|sidebar|footer|masthead|header|cookies?|consent|notices?|gdpr|popup|modal|overlay|"
+    r"newsletter|subscribe|signup|login|search|searchbox|share|sharing|social|related|recommended|recommendations|"
+    r"comments?|disqus|replies|respond|pagination|pager|toolbar|widgets?|complementary|contentinfo|alerts?)"
+    r"(?:[_-](?:ads?|area|bar|banner|box|buttons?|container|form|icons?|inner|items?|links?|list|menu|notice|posts|"
+    r"section|slot|top|unit|widget|wrapper|\d+))?|skip-(?:link|to-content)",
     re.I,
 )
+NEVER_NAMED = HEADINGS | {"html", "body", "article", "main"}
 WINDOW = 3
 
 
 def page_lines(page: str) -> Iterator[tuple[str, bool, bool]]:
     """(text, in the article's surroundings, in an article or main element) of each block."""
-    open_elements: list[tuple[str, bool, bool]] = []  # name, surroundings, article
+    # name, surroundings by its kind, surroundings by its names, article
+    open_elements: list[list] = []
     texts: list[str] = []
+    lines: list[tuple[str, bool, bool, list[list]]] = []
+    met: set[str] = set()
     outside = inside = False
+    named: list[list] = []
     at, end = 0, len(page)
 
-    def line() -> tuple[str, bool, bool]:
+    def line() -> None:
         text = " ".join(html.unescape("".join(texts)).split())
         texts.clear()
-        return text, outside, inside
+        lines.append((text, outside, inside, named))
 
     while at < end:
         found = MARKUP.search(page, at)
@@ -74,7 +83,7 @@ def page_lines(page: str) -> Iterator[tuple[str, bool, bool]]:
             if name in {"td", "th"}:
                 texts.append(" ")
             else:
-                yield line()
+                line()
         if found[1]:
             for i in range(len(open_elements) - 1, -1, -1):
                 if open_elements[i][0] == name:
@@ -88,21 +97,31 @@ def page_lines(page: str) -> Iterator[tuple[str, bool, bool]]:
             continue
         elif name in BLOCK and name not in VOID:
             attributes = found[3]
-            named = " ".join("".join(x) for x in NAMES.findall(attributes)) if attributes else ""
             other = (
                 name in OTHER
                 or (name == "header" and not inside)
-                or bool(named and name not in {"html", "body"} and SURROUNDINGS.search(named))
                 or bool(attributes and HIDDEN.search(attributes))
             )
+            by_name = bool(attributes) and name not in NEVER_NAMED and any(
+                SURROUNDINGS.fullmatch(word) for x in NAMES.findall(attributes) for word in "".join(x).split()
+            )
+            if name in {"article", "main", "h1"} and name not in met:
+                # What holds the article or its title is no surroundings, whatever its name. Later
+                # ones may be comments or teasers.
+                met.add(name)
+                for element in open_elements:
+                    element[2] = False
             if name in {"p", "li", "tr", "dt", "dd"} and open_elements and open_elements[-1][0] == name:
                 open_elements.pop()  # its end tag was left out
-            open_elements.append((name, other, name in {"article", "main"}))
+            open_elements.append([name, other, by_name, name in {"article", "main"}])
         else:
             continue
         outside = any(x[1] for x in open_elements)
-        inside = any(x[2] for x in open_elements)
-    yield line()
+        inside = any(x[3] for x in open_elements)
+        named = [x for x in open_elements if x[2]]
+    line()
+    for text, outside, inside, named in lines:
+        yield text, outside or any(x[2] for x in named), inside
 
 
 def main_text(page: str) -> str:

@@ -169,6 +169,22 @@ def test_main_text_of_a_page():
     assert main_text("") == "" and main_text("just text") == "just text"
 
 
+def test_names_that_contain_a_listed_word_lose_no_text():
+    text = "<h1>Title</h1><p>The first paragraph.</p>"
+    for page in (
+        f'<main class="no-sidebar">{text}</main>', f'<article class="post has-sidebar">{text}</article>',
+        f'<main class="sidebar">{text}</main>', f'<div class="sidebar"><article>{text}</article></div>',
+        '<article><div class="entry-header"><h1>Title</h1></div><p>The first paragraph.</article>',
+        '<article><div class="post-header"><h2>Title</h2></div><p>The first paragraph.</article>',
+        '<article><div class="header"><h1>Title</h1></div><p>The first paragraph.</article>',
+        '<article><h2 id="related">Title</h2><div class="footnotes"><p>The first paragraph.</div></article>',
+        '<article><h2 id="related-work">Title</h2><p>The first paragraph.</article>',
+        f'<article>{text}</article><div id="comments"><article class="comment"><p>I disagree</article></div>',
+        f'<article>{text}<div class="related-posts"><h3>More</h3></div><div class="ad">Buy</div></article>',
+    ):
+        assert main_text(page) == "Title\n\nThe first paragraph.", page
+
+
 def test_toxicity_scores_fit_all_texts_and_not_the_sample():
     """A made-up word in 30 toxic texts and 10 harmless ones, which stand for 10 or for 100."""
     pairs = [("zorp", 1)] * 30 + [("zorp", 0)] * 10 + [("calm", 0)] * 90
