@@ -15,13 +15,16 @@ from ratewire.llm import (
     archive,
     credentials,
     hamming_search,
+    hard_negatives,
     hash_forest,
     language,
     main_text,
     packing,
     sentence_pieces,
     shingle_join,
+    token_counts,
     toxicity,
+    whitening,
 )
 
 
@@ -134,3 +137,39 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(
         table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json").decode(), end_id=2, capacity=4096
     )
+
+
+def hard_negatives_of_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, after every seventh label was moved on by one,
+    so that labels and vectors disagree in places."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, tables_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it has over 512 tokens."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json").decode()).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > 512).alias("over_limit"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four main components, whitened; a deviation that doesn't fit 64
+    bits is null."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame(
+            [], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        )
+    explained = F.array(*[F.lit(float(x)) for x in model.explained])
+    return whitening.whiten(vectors, model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    ).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened", explained[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).cast("double").alias("identity_error"),
+    )
