@@ -135,6 +135,25 @@ def infer_sql_types(profile: DataFrame) -> DataFrame:
     return profile.select("table_name", "column_name", "ordinal", sql_type.alias("sql_type"))
 
 
+INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+
+
+def wider_type(inferred: str, declared: str) -> str:
+    """The storage type that holds the values of both; ``declared`` where they are of two kinds."""
+    if inferred in INTEGER_TYPES and declared in INTEGER_TYPES:
+        return max(inferred, declared, key=INTEGER_TYPES.index)
+    kinds = [sql_type.partition("(") for sql_type in (inferred, declared)]
+    if kinds[0][0] != kinds[1][0] or inferred == declared:
+        return declared
+    if "VARCHAR(MAX)" in (inferred, declared):
+        return "VARCHAR(MAX)"
+    sizes = [[int(x) for x in size.strip(")").split(",")] for _, _, size in kinds]
+    if kinds[0][0] == "VARCHAR":
+        return f"VARCHAR({max(sizes)[0]})"
+    whole, scale = max(p - q for p, q in sizes), max(q for _, q in sizes)
+    return f"DECIMAL({min(whole + scale, 38)},{scale})"
+
+
 def table_ddl(types: DataFrame, schema: str) -> DataFrame:
     """One ``CREATE TABLE [schema].[NAME]`` statement per table, columns in ordinal order."""
     line = F.concat(F.lit("    ["), F.col("column_name"), F.lit("] "), F.col("sql_type"), F.lit(" NULL"))

@@ -5,16 +5,18 @@ stored marks and checkpoints them *before* writing: a plan that re-read the targ
 appending to it would see its own output and refuse what it just loaded.
 
 Re-running a job on the same input appends nothing more, because the marks it reads have
-moved past every period it loaded.  A run stopped between the two targets' appends and
-started again loads the second target only, leaving both as one complete run would.
+moved past every period it loaded.  Loads can be given a batch name: a repeated load of that
+name replaces its own rows.  An ingest run stores what it is going to write before it writes any
+of it, so the next run first finishes one that was stopped, run tables included.
 """
 
 from __future__ import annotations
 
+import uuid
 import warnings
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewire.operators import gate as G
@@ -31,7 +33,6 @@ from ratewire.sources.tables import (
     INGEST_RUNS,
     LOADED_MAX_RATES,
     LOADED_OTHER_RATES,
-    RUN_ERRORS,
     RUN_LOADS,
     read_table,
 )
@@ -105,16 +106,25 @@ def replay_gate(
 # -- appends -------------------------------------------------------------------------------
 
 
-def append_rows(batch: DataFrame, target_path: str) -> DataFrame:
-    """Append every batch row to a target; one row with the number written."""
-    n = TG.append(batch, target_path)
+def append_rows(batch: DataFrame, target_path: str, name: str | None = None) -> DataFrame:
+    """Append every batch row to a target; one row with the number written.
+
+    Appending a batch of the same ``name`` again replaces its rows."""
+    n = TG.append(batch, target_path, name)
     return _one_row(batch.sparkSession, "appended bigint", (n,))
 
 
-def append_segment_rates(spark: SparkSession, tables_dir: str, target_path: str) -> DataFrame:
+def append_segment_rates(
+    spark: SparkSession, tables_dir: str, target_path: str, name: str | None = None
+) -> DataFrame:
     """Append segment_rates of every snapshot of ``tables_dir`` to the target at ``target_path``."""
     b = Bulletins(read_table(spark, tables_dir, "page_snapshots"))
-    return append_rows(conform_segment_rates(b.segment_rates()), target_path)
+    return append_rows(conform_segment_rates(b.segment_rates()), target_path, name)
+
+
+def inferred_types(batch: DataFrame, table_name: str) -> list[tuple[str, str]]:
+    types = P.infer_sql_types(P.column_profile(batch, table_name)).orderBy("ordinal").collect()
+    return [(r["column_name"], r["sql_type"]) for r in types]
 
 
 def create_and_load(
@@ -122,25 +132,26 @@ def create_and_load(
     target_path: str,
     table_name: str,
     column_types: list[tuple[str, str]] | None = None,
+    name: str | None = None,
 ) -> DataFrame:
     """Create the target from given or inferred storage types when missing, then append.
 
     An existing target keeps its types; values that do not fit them fail the job rather
-    than turning into nulls.  Output: table_name, created, column_types, appended.
+    than turning into nulls.  Loading a batch of the same ``name`` again replaces its rows.
+    Output: table_name, created, column_types, appended.
     """
     spark = batch.sparkSession
     created = not TG.target_exists(spark, target_path)
     if created:
         if column_types is None:
-            types = P.infer_sql_types(P.column_profile(batch, table_name)).orderBy("ordinal").collect()
-            column_types = [(r["column_name"], r["sql_type"]) for r in types]
+            column_types = inferred_types(batch, table_name)
         TG.write_types(spark, target_path, column_types)
     else:
         column_types = TG.stored_types(spark, target_path)
         if column_types is None:
-            existing = spark.read.parquet(target_path)
+            existing = TG.stored_rows(spark, target_path)
             column_types = [(f.name, TG.sql_type_of(f.dataType)) for f in existing.schema.fields]
-    n = TG.append(P.fit_to_types(batch, column_types), target_path)
+    n = TG.append(P.fit_to_types(batch, column_types), target_path, name)
     listing = ", ".join(f"{name} {sql}" for name, sql in column_types)
     return _one_row(
         spark,
@@ -166,6 +177,7 @@ def incremental_load(
     tables_dir: str,
     target_path: str,
     default_base: int = DEFAULT_BASE_PERIOD,
+    name: str | None = None,
 ) -> DataFrame:
     """Append each publisher's segment-rate batch when it is newer than the target's mark.
 
@@ -180,7 +192,7 @@ def incremental_load(
     )
     verdicts = materialize(G.gate_verdicts(batch, marks, default_base))
     passing = verdicts.where("passes").select("source_id")
-    TG.append(conform_segment_rates(batch.join(passing, "source_id", "left_semi")), target_path)
+    TG.append(conform_segment_rates(batch.join(passing, "source_id", "left_semi")), target_path, name)
     return verdicts.select(
         "source_id",
         "batch_period",
@@ -223,16 +235,20 @@ class Warehouse:
 TARGET_TABLE_NAMES = {"max": "TASA_MAXIMA_SEGMENTO", "other": "OTRAS_TASAS_REF"}
 
 
-def _append_target(rows: DataFrame, path: str, target: str) -> int:
+def _append_target(rows: DataFrame, path: str, target: str, name: str | None = None) -> int:
     """Append to a target, creating it if it does not exist yet.
 
-    A first batch may be small, so its values can't set the types that later loads need: a new
-    target gets those of the declared schema.  No rows create no target.
+    A first batch may be small, so its values alone can't set the types that later loads need: a
+    new target gets the inferred types, widened to those of the declared schema.  No rows create
+    no target.
     """
     if rows.isEmpty():
         return 0
-    types = [(f.name, TG.sql_type_of(f.dataType)) for f in TARGET_SCHEMAS[target].fields]
-    out = create_and_load(rows, path, TARGET_TABLE_NAMES[target], types).first()
+    types = None
+    if not TG.target_exists(rows.sparkSession, path):
+        inferred = dict(inferred_types(rows, TARGET_TABLE_NAMES[target]))
+        types = [(f.name, P.wider_type(inferred[f.name], TG.sql_type_of(f.dataType))) for f in TARGET_SCHEMAS[target].fields]
+    out = create_and_load(rows, path, TARGET_TABLE_NAMES[target], types, name).first()
     return int(out["appended"])
 
 
@@ -296,58 +312,111 @@ def apply_ingest(
     plan: IngestPlan,
     warehouse: Warehouse,
     host: str = "spark",
-    write_quarantine=None,
     notify: bool = True,
+    name: str | None = None,
 ) -> None:
     """Write a planned run: quarantine, both targets, then the run tables.
 
-    ``write_quarantine(rejects)`` stores the quarantine list; by default snapshots that the
-    quarantine table does not hold yet are added to it.  A failure is recorded as a run error,
-    beside the loads that were done before it, and raised again.  With ``notify``, runs that
-    loaded something or failed queue a notification, if the warehouse has an outbox table.
+    All that will be written is stored first under the warehouse's scratch folder, for
+    ``finish_stopped_runs``.  Snapshots that the quarantine table holds already are not added again.
+    A failure is recorded as a run error, beside the loads that were done before it, and raised
+    again.  With ``notify``, publishers' runs that loaded something or failed queue a notification,
+    if the warehouse has an outbox table.  ``name`` is the run's batch name in all tables.
     """
-    if write_quarantine is None:
+    publishers = plan.outcome.select("source_id").distinct()
+    runs = publishers.select(
+        (F.row_number().over(Window.orderBy("source_id")) + F.lit(_last_run_id(spark, warehouse))).alias("run_id"),
+        "source_id",
+        F.lit(host).alias("host"),
+        F.lit(plan.started).cast("timestamp").alias("started_at"),
+        F.lit(name or uuid.uuid4().hex).alias("name"),
+        F.lit(notify).alias("notify"),
+    )
+    folder = f"{_planned_runs(warehouse)}/{uuid.uuid4().hex}"
+    plan.rejects.write.parquet(f"{folder}/rejects")
+    conform_segment_rates(plan.segment_rows).write.parquet(f"{folder}/max")
+    conform_other_rates(plan.other_rows).write.parquet(f"{folder}/other")
+    runs.write.parquet(f"{folder}/runs")  # last: the plan is whole once this is
+    _carry_out(spark, warehouse, folder)
+    TG.remove_folder(spark, folder)
 
-        def write_quarantine(rejects: DataFrame) -> None:
-            held = TG.read_target(spark, warehouse.quarantine, rejects.schema)
-            if held is not None:
-                rejects = rejects.join(held.select("snapshot_id"), "snapshot_id", "left_anti").select(rejects.columns)
-            TG.append(rejects, warehouse.quarantine)
 
-    per_source = plan.outcome.groupBy("source_id").agg(
-        F.sum("segment_rows").alias("seg_rows"), F.sum("other_rows").alias("oth_rows")
-    )
-    run_base = _next_run_id(spark, warehouse)
+def _planned_runs(warehouse: Warehouse) -> str:
+    return f"{warehouse.scratch.rstrip('/')}/planned-runs"
+
+
+def finish_stopped_runs(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Write what runs that were stopped had still to write, and record them."""
+    for name in TG.folder_names(spark, _planned_runs(warehouse)):
+        folder = f"{_planned_runs(warehouse)}/{name}"
+        if TG.target_exists(spark, f"{folder}/runs/_SUCCESS"):
+            _carry_out(spark, warehouse, folder)
+
+
+def _carry_out(spark: SparkSession, warehouse: Warehouse, folder: str) -> None:
+    """Write a stored run, without what an earlier attempt has written; the run rows come last."""
+    runs = spark.read.parquet(f"{folder}/runs")
+    run = runs.first()
+    if run is None or TG.has_batch(spark, warehouse.ingest_runs, run.name):
+        return
     errors: list[str] = []
     loaded: dict[str, DataFrame] = {}
     try:
-        write_quarantine(plan.rejects)
-        _append_target(conform_segment_rates(plan.segment_rows), warehouse.max_rates, "max")
-        loaded["max"] = plan.segment_rows
-        _append_target(conform_other_rates(plan.other_rows), warehouse.other_rates, "other")
-        loaded["other"] = plan.other_rows
+        if not TG.has_batch(spark, warehouse.quarantine, run.name):
+            rejects = spark.read.parquet(f"{folder}/rejects")
+            held = TG.read_target(spark, warehouse.quarantine, rejects.schema)
+            if held is not None:
+                rejects = rejects.join(held.select("snapshot_id"), "snapshot_id", "left_anti").select(rejects.columns)
+            TG.append(rejects, warehouse.quarantine, run.name)
+        for target, path in (("max", warehouse.max_rates), ("other", warehouse.other_rates)):
+            rows = spark.read.parquet(f"{folder}/{target}")
+            if not TG.has_batch(spark, path, run.name):
+                # Months of this run are stored only if a repair has taken them from the archive since.
+                months = _stored(spark, path, target).select("source_id", "period")
+                new = rows.join(months, ["source_id", "period"], "left_anti").select(rows.columns)
+                _append_target(new, path, target, run.name)
+            loaded[target] = rows
     except Exception as exc:
         errors.append(f"{type(exc).__name__}: {exc}")
         raise
     finally:
-        _record_run(spark, warehouse, run_base, per_source, loaded, plan.started, host, errors)
-        if notify and TG.target_exists(spark, warehouse.outbox):
-            _notify(spark, warehouse, run_base)
+        _record_run(spark, warehouse, runs, loaded, errors)
 
 
-def _notify(spark: SparkSession, warehouse: Warehouse, run_base: int) -> None:
-    """Queue the notifications of the runs recorded after ``run_base``."""
-
-    def recorded(path: str, schema) -> DataFrame:
-        rows = TG.read_target(spark, path, schema)
-        return (spark.createDataFrame([], schema) if rows is None else rows).where(F.col("run_id") > run_base)
-
-    rows = notifications(
-        recorded(warehouse.ingest_runs, INGEST_RUNS),
-        recorded(warehouse.run_loads, RUN_LOADS),
-        recorded(warehouse.run_errors, RUN_ERRORS),
+def _record_run(
+    spark: SparkSession, warehouse: Warehouse, planned: DataFrame, loaded: dict[str, DataFrame], errors: list[str]
+) -> None:
+    """Write a run to the run tables: one run row per publisher, its loads, errors and notification."""
+    run = planned.first()
+    ids = planned.select("run_id", "source_id")
+    runs = planned.select(
+        F.col("run_id").cast("long"), "source_id", "host", "started_at", F.current_timestamp().alias("ended_at"),
+        F.lit(1 if errors else 0).alias("exit_code"),
     )
-    queue_outbox(rows, warehouse.outbox)
+    loads = spark.createDataFrame([], RUN_LOADS)
+    for seq, (target, rows) in enumerate(loaded.items(), start=1):
+        counts = rows.groupBy("source_id").agg(F.max("period").alias("period"), F.count(F.lit(1)).alias("processed"))
+        loads = loads.unionByName(counts.join(ids, "source_id").select(
+            F.col("run_id").cast("long"),
+            F.lit(seq).alias("seq"),
+            F.lit(TARGET_TABLE_NAMES[target]).alias("table_name"),
+            F.col("period").cast("int"),
+            "processed",
+            F.col("processed").alias("loaded"),
+        ))
+    messages = spark.createDataFrame(list(enumerate(errors, start=1)), "seq int, message string")
+    failed = ids.select(F.col("run_id").cast("long")).crossJoin(F.broadcast(messages))
+    TG.append(loads, warehouse.run_loads, run.name)
+    TG.append(failed, warehouse.run_errors, run.name)
+    if run.notify and TG.target_exists(spark, warehouse.outbox):
+        queue_outbox(notifications(runs, loads, failed), warehouse.outbox, run.name)
+    TG.append(runs, warehouse.ingest_runs, run.name)
+
+
+def _last_run_id(spark: SparkSession, warehouse: Warehouse) -> int:
+    runs = TG.read_target(spark, warehouse.ingest_runs, INGEST_RUNS)
+    top = runs.agg(F.max("run_id")).first()[0] if runs is not None else None
+    return int(top or 0)
 
 
 def bulletin_ingest(
@@ -359,74 +428,21 @@ def bulletin_ingest(
     default_base: int = DEFAULT_BASE_PERIOD,
     notify: bool = True,
 ) -> DataFrame:
-    """One whole ingest run over a snapshot table.
+    """One whole ingest run over a snapshot table, after finishing runs that were stopped.
 
     Extracts both rate tables, quarantines bad pages, gates each publisher and target by
     replaying its snapshots in fetch order against the stored mark, appends the accepted
     rows to both targets (creating a missing one), records the run in the run tables and
     queues notifications.  Returns one row per snapshot: snapshot_id, source_id, period,
-    outcome (``rejected``, ``loaded`` or ``refused``), segment_rows, other_rows.
+    outcome (``rejected``, ``loaded`` or ``refused``), segment_rows, other_rows.  One run at a
+    time may write to a warehouse.
     """
+    finish_stopped_runs(spark, warehouse)
     plan = plan_ingest(spark, snapshots, sources, warehouse, default_base)
-    apply_ingest(spark, plan, warehouse, host, notify=notify)
+    apply_ingest(spark, plan, warehouse, host, notify)
     return plan.outcome
 
 
-def _next_run_id(spark: SparkSession, warehouse: Warehouse) -> int:
-    runs = TG.read_target(spark, warehouse.ingest_runs, INGEST_RUNS)
-    top = runs.agg(F.max("run_id")).first()[0] if runs is not None else None
-    return int(top or 0)
-
-
-def _record_run(
-    spark: SparkSession,
-    warehouse: Warehouse,
-    run_base: int,
-    per_source: DataFrame,
-    loaded: dict[str, DataFrame],
-    started,
-    host: str,
-    errors: list[str],
-) -> None:
-    """Append the run to the run tables: one run row per publisher, its loads and errors."""
-    # Consecutive run ids after the newest stored one, one per publisher of the run.
-    numbered = per_source.select("source_id").rdd.zipWithIndex().map(
-        lambda pair: (pair[0]["source_id"], run_base + 1 + pair[1])
-    )
-    # Stored, so that all three tables get the same ids.
-    ids = materialize(spark.createDataFrame(numbered, "source_id bigint, run_id bigint"))
-    runs = ids.select(
-        "run_id",
-        "source_id",
-        F.lit(host).alias("host"),
-        F.lit(started).cast("timestamp").alias("started_at"),
-        F.current_timestamp().alias("ended_at"),
-        F.lit(1 if errors else 0).alias("exit_code"),
-    )
-    TG.append(runs.select(*[f.name for f in INGEST_RUNS.fields]), warehouse.ingest_runs)
-    for seq, (target, rows) in enumerate(loaded.items(), start=1):
-        loads = (
-            rows.groupBy("source_id")
-            .agg(F.max("period").alias("period"), F.count(F.lit(1)).alias("processed"))
-            .join(ids, "source_id")
-            .select(
-                "run_id",
-                F.lit(seq).alias("seq"),
-                F.lit(TARGET_TABLE_NAMES[target]).alias("table_name"),
-                F.col("period").cast("int"),
-                "processed",
-                F.col("processed").alias("loaded"),
-            )
-        )
-        TG.append(loads.select(*[f.name for f in RUN_LOADS.fields]), warehouse.run_loads)
-    if errors:
-        numbered_errors = F.array(
-            *[F.struct(F.lit(i + 1).alias("seq"), F.lit(m).alias("message")) for i, m in enumerate(errors)]
-        )
-        err = ids.select("run_id", F.inline(numbered_errors))
-        TG.append(err.select(*[f.name for f in RUN_ERRORS.fields]), warehouse.run_errors)
-
-
 # -- rebuild ---------------------------------------------------------------------------------
 
 
@@ -473,10 +489,10 @@ def history_rebuild(
 # -- notifications -----------------------------------------------------------------------------
 
 
-def queue_outbox(rows: DataFrame, outbox_path: str) -> DataFrame:
+def queue_outbox(rows: DataFrame, outbox_path: str, name: str | None = None) -> DataFrame:
     """Append notification rows to the outbox; a failed write is a warning, not a failure."""
     try:
-        TG.append(rows, outbox_path)
+        TG.append(rows, outbox_path, name)
     except Exception as exc:
         warnings.warn(f"could not queue notifications in {outbox_path}: {exc}", stacklevel=2)
     return rows

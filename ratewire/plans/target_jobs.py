@@ -76,23 +76,22 @@ def repair_report(stored: DataFrame, repaired: DataFrame, rate: str) -> DataFram
 def repair_targets(spark: SparkSession, snapshots: DataFrame, paths: dict[str, str]) -> DataFrame:
     """Bring the stored targets at ``paths`` (``max`` and ``other``) in line with the archive.
 
-    Corrected months are restated, skipped ones added and batches stored twice dropped. Both
-    repaired targets are written in full before either takes the old one's place, and the old
-    ones stay beside them. Returns ``repair_report`` of both, with a target column. Repairing
-    again keeps every month.
+    Corrected months are restated, skipped ones added and batches stored twice dropped. A repaired
+    target counts once it is written in full, and the old rows stay below it. Returns
+    ``repair_report`` of both, with a target column. Repairing again keeps every month, so a
+    repair that was stopped can be started again.
     """
     b = Bulletins(snapshots, reuse_results=True)
-    reports, written = [], {}
+    reports, repaired = [], {}
     for target, path in paths.items():
         stored = TG.read_target(spark, path, SCHEMAS[target])
         if stored is None:
             stored = spark.createDataFrame([], SCHEMAS[target])
-        repaired = materialize(repaired_rows(stored, latest_batches(b, target)))
-        report = materialize(repair_report(stored, repaired, RATE[target]))
+        repaired[path] = materialize(repaired_rows(stored, latest_batches(b, target)))
+        report = materialize(repair_report(stored, repaired[path], RATE[target]))
         reports.append(report.select(F.lit(target).alias("target"), "*"))
-        written[path] = TG.write_beside(repaired, path)
-    for path, folder in written.items():
-        TG.take_place(spark, folder, path)
+    for path, rows in repaired.items():
+        TG.rewrite(rows, path)
     return reduce(DataFrame.unionByName, reports).select(
         "target", "source_id", "period", "action", "stored_rows", "rows", "rate_total"
     )

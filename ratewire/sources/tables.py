@@ -117,5 +117,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a table stored at an explicit path with the declared schema of ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """Read a table stored at an explicit path, its loads included, with the declared schema of
+    ``name``."""
+    return spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", "true").parquet(path)

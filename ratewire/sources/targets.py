@@ -1,18 +1,19 @@
 """Stored target tables: Parquet folders with their SQL storage types kept beside the data.
 
-A target is a folder of Parquet files.  Its storage types (``NAME TYPE`` per column, as
-inferred or given when it was created) live in a ``_storage_types`` sub-folder, which
-Parquet readers skip because of the leading underscore.
-
-A batch is first written whole to a folder of its own under ``_pending`` and then moved into
-the target file by file.  A batch that failed to be written never shows.  If a job stops
-between two moves, the next one to read or append to the target moves the rest first, so a
-month is never taken for loaded when only a part of it is there.
+A target is a folder of Parquet files.  Every load is written by Spark into a partition folder
+named after its batch, which appears whole or not at all and replaces the rows of an earlier
+attempt at the same batch.  Files that were stored before, outside such partitions, belong to the
+target too.  The batch is no column of the table.
+
+A rewritten target is a numbered folder under ``_versions``.  Readers and later loads take the
+newest complete one, so a rewrite that was stopped changes nothing.  Storage types (``NAME TYPE``
+per column, as inferred or given when the target was created) live in ``_storage_types``.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -21,13 +22,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TYPES_FOLDER = "_storage_types"
-PENDING_FOLDER = "_pending"
+VERSIONS_FOLDER = "_versions"
+BATCH = "batch_name"
 
 
 def _types_path(path: str) -> str:
     return path.rstrip("/") + "/" + TYPES_FOLDER
 
 
+def _current(spark: SparkSession, path: str) -> str:
+    """The folder that holds the target's rows: its newest complete version, if it has any."""
+    path = path.rstrip("/")
+    complete = [
+        name for name in folder_names(spark, f"{path}/{VERSIONS_FOLDER}")
+        if target_exists(spark, f"{path}/{VERSIONS_FOLDER}/{name}/_SUCCESS")
+    ]
+    return f"{path}/{VERSIONS_FOLDER}/{max(complete)}" if complete else path
+
+
+def stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of an existing target as they are stored, in all its batches."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(_current(spark, path))
+
+
 def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The stored rows in ``schema``'s types, or None when the target does not exist.
 
@@ -37,9 +54,8 @@ def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """
     if not target_exists(spark, path):
         return None
-    finish_appends(spark, path)
     try:
-        stored = spark.read.parquet(path)
+        stored = stored_rows(spark, path)
     except AnalysisException as exc:
         if "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)
@@ -59,6 +75,20 @@ def _files(spark: SparkSession, path: str):
     return place(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders inside ``path``, in order; none if it does not exist."""
+    fs, place = _files(spark, path)
+    if not fs.exists(place(path)):
+        return []
+    return sorted(str(x.getPath().getName()) for x in fs.listStatus(place(path)) if x.isDirectory())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made."""
+    fs, place = _files(spark, path)
+    fs.delete(place(path), True)
+
+
 def stored_types(spark: SparkSession, path: str) -> list[tuple[str, str]] | None:
     """The storage types recorded when the target was created, or None if none were."""
     if not target_exists(spark, _types_path(path)):
@@ -92,59 +122,41 @@ def write_types(spark: SparkSession, path: str, column_types: list[tuple[str, st
     )
 
 
-def append(df: DataFrame, path: str) -> int:
-    """Append ``df`` to the target folder and return the number of rows written.
+def has_batch(spark: SparkSession, path: str, batch: str) -> bool:
+    """Whether the target holds the rows of a load named ``batch``."""
+    return target_exists(spark, f"{_current(spark, path)}/{BATCH}={batch}")
 
-    The count is observed while writing, so the batch is computed once.  A failed write
-    raises and leaves the target as it was.
+
+def append(df: DataFrame, path: str, batch: str | None = None) -> int:
+    """Append ``df`` to the target as the load ``batch`` and return the number of rows written.
+
+    Appending under the same name again replaces the rows of the earlier attempt; without rows
+    it leaves them.  By default every load has a name of its own.  The count is observed while
+    writing, so the batch is computed once.  A failed write raises and leaves the target as it was.
     """
-    path = path.rstrip("/")
-    batch = f"{path}/{PENDING_FOLDER}/{uuid.uuid4().hex}"
+    batch = batch or uuid.uuid4().hex
+    if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
+        raise ValueError(f"a batch name has letters, digits, dots, dashes and underscores only: {batch!r}")
     obs = Observation("append")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(batch)
-    finish_appends(df.sparkSession, path)
-    fs, place = _files(df.sparkSession, path)
-    fs.delete(place(batch), True)  # emptied by the moves
+    (
+        df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        .withColumn(BATCH, F.lit(batch))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(_current(df.sparkSession, path))
+    )
     return int(obs.get.get("rows", 0))
 
 
-def finish_appends(spark: SparkSession, path: str) -> None:
-    """Move the files of all completely written batches into the target."""
-    path = path.rstrip("/")
-    fs, place = _files(spark, path)
-    pending = place(f"{path}/{PENDING_FOLDER}")
-    if not fs.exists(pending):
-        return
-    for batch in fs.listStatus(pending):
-        files = fs.listStatus(batch.getPath())
-        if not any(f.getPath().getName() == "_SUCCESS" for f in files):
-            continue  # stopped while writing, or still being written
-        for file in files:
-            name = file.getPath().getName()
-            if name.startswith("part-") and not fs.rename(file.getPath(), place(f"{path}/{name}")):
-                raise OSError(f"could not move {file.getPath()} into {path}")
-
-
-def write_beside(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new version of the target at ``path``, in the target's stored types, to
-    a folder beside it; returns that folder."""
-    spark = df.sparkSession
-    folder = f"{path.rstrip('/')}-{uuid.uuid4().hex[:12]}"
-    types = None
+def rewrite(df: DataFrame, path: str) -> None:
+    """Make ``df`` the whole content of the target at ``path``, in the target's stored types.
+
+    It counts once it is written in full; the earlier content stays below it.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
     if target_exists(spark, path):
-        kept = spark.read.parquet(path).schema.fields
+        kept = stored_rows(spark, path).schema.fields
         df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in kept])
-        types = stored_types(spark, path)
-    df.write.parquet(folder)
-    if types:
-        write_types(spark, folder, types)
-    return folder
-
-
-def take_place(spark: SparkSession, folder: str, path: str) -> None:
-    """Put a complete new version at ``path``; the old one is kept as ``<folder>-before``."""
-    fs, place = _files(spark, path)
-    if target_exists(spark, path) and not fs.rename(place(path), place(f"{folder}-before")):
-        raise OSError(f"could not set {path} aside")
-    if not fs.rename(place(folder), place(path)):
-        raise OSError(f"could not move {folder} to {path}")
+    last = max(folder_names(spark, f"{path}/{VERSIONS_FOLDER}"), default="0")
+    df.write.parquet(f"{path}/{VERSIONS_FOLDER}/{int(last) + 1:06d}")

@@ -23,7 +23,7 @@ from ratewire.operators import audit as A
 from ratewire.plans import load_jobs as L
 from ratewire.plans.bulletins import Bulletins
 from ratewire.sources.tables import PAGE_SNAPSHOTS, RUN_LOG_LINES
-from ratewire.sources.targets import read_target, target_exists
+from ratewire.sources.targets import folder_names, has_batch, target_exists
 
 
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -85,8 +85,9 @@ def drain(
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows of a changelog (empty when no batch has written yet)."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    rows = read_target(spark, path, full)
-    return rows if rows is not None else spark.createDataFrame([], full)
+    if not any(name.startswith("batch_id=") for name in folder_names(spark, path)):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
 
 # -- hourly fetch health -----------------------------------------------------------------------
@@ -256,19 +257,20 @@ def run_stream_ingest(
     """Ingest snapshots as they arrive: extract, quarantine, gate and append per micro-batch.
 
     Each batch is gated against the stored marks, which already hold every period that
-    earlier batches appended.  A batch's outcome is recorded before its appends; when a
-    batch is replayed after a stop, its recorded outcome is kept and the appends rerun,
-    where the gate refuses whatever the first attempt already stored.  Quarantine rows
-    go to the batch's own partition of the quarantine table, replaced on a replay.
+    earlier batches appended.  A batch's outcome is recorded before its appends.  When a batch is
+    replayed after a stop, its recorded outcome is kept, and what was left to write is finished.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The stream's own id, which its checkpoint keeps over restarts.
+        name = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        L.finish_stopped_runs(spark, warehouse)
+        if has_batch(spark, warehouse.ingest_runs, name):
+            return
         plan = L.plan_ingest(spark, batch, sources, warehouse)
         if not batch_written(spark, outcomes, batch_id):
             write_batch(plan.outcome, batch_id, outcomes)
-        L.apply_ingest(
-            spark, plan, warehouse, write_quarantine=lambda rejects: write_batch(rejects, batch_id, warehouse.quarantine)
-        )
+        L.apply_ingest(spark, plan, warehouse, name=name)
 
     drain(snapshot_stream(spark, source_folder, files_per_batch), handle, checkpoint)
     return read_changelog(spark, outcomes, OUTCOME_SCHEMA).drop("batch_id")

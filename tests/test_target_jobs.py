@@ -109,15 +109,21 @@ def test_crawl_coverage(spark, odd, tmp_path):
     assert got == want | {(1, 202506): (2, 1, True), (2, 202508): (1, 0, True)}
 
 
-def test_a_stopped_append_is_finished_before_reading(spark, tmp_path):
+def test_a_rewrite_counts_once_it_is_complete(spark, tmp_path):
     path = tmp_path / "target"
     rows = max_rates(spark, [(1, "A", "1.00", "1.00", p) for p in (202401, 202402)])
-    TG.append(rows, str(path))
-    rows.repartition(2, "period").write.parquet(str(path / "_pending/stopped-while-moving"))
-    rows.write.parquet(str(path / "_pending/stopped-while-writing"))
-    (path / "_pending/stopped-while-writing/_SUCCESS").unlink()
-    assert TG.read_target(spark, str(path), LOADED_MAX_RATES).count() == 4
-    assert TG.read_target(spark, str(path), LOADED_MAX_RATES).count() == 4
+    rows.limit(1).write.parquet(str(path))
+    rows.write.parquet(str(path / "_versions/000001"))
+    (path / "_versions/000001/_SUCCESS").unlink()  # as if stopped while writing
+
+    def periods():
+        return sorted(r.period for r in TG.read_target(spark, str(path), LOADED_MAX_RATES).collect())
+
+    assert periods() == [202401]
+    TG.rewrite(rows, str(path))
+    assert periods() == [202401, 202402]
+    TG.append(rows.limit(1), str(path))
+    assert periods() == [202401, 202401, 202402]
 
 
 def test_ingest_notifies_where_there_is_an_outbox(spark, sf_small, tmp_path):
