@@ -67,32 +67,54 @@ def clean_text(c: Column | str) -> Column:
     return F.upper(trim_ws(kept))
 
 
+# Hangul syllables decompose by rule: a leading, a middle and perhaps a trailing letter.
+FIRST_SYLLABLE, LAST_SYLLABLE = 0xAC00, 0xD7A3
+LEADING, MIDDLE, TRAILING = ("".join(map(chr, range(a, b))) for a, b in ((0x1100, 0x1113), (0x1161, 0x1176), (0x11A8, 0x11C3)))
+
+
 @lru_cache(maxsize=1)
-def _accent_map() -> tuple[str, str]:
-    """(from, to) strings for ``translate``: each precomposed character whose canonical
-    decomposition, without nonspacing marks, is a single other character."""
-    src, dst = [], []
-    for cp in range(0xC0, min(sys.maxunicode, 0x2FFFF) + 1):
+def _accent_map() -> tuple[str, str, dict[str, str]]:
+    """What canonical decomposition without nonspacing marks makes of single characters: (from,
+    to) strings for ``translate``, where the marks come last and have no counterpart, and the
+    characters that become several, Hangul syllables aside."""
+    src, dst, marks, several = [], [], [], {}
+    for cp in range(0xC0, sys.maxunicode + 1):
         ch = chr(cp)
-        decomposed = unicodedata.normalize("NFD", ch)
-        if decomposed == ch:
-            continue
-        base = "".join(x for x in decomposed if unicodedata.category(x) != "Mn")
-        if len(base) == 1 and base != ch:
+        base = "".join(x for x in unicodedata.normalize("NFD", ch) if unicodedata.category(x) != "Mn")
+        if not base:
+            marks.append(ch)
+        elif base != ch and len(base) == 1:
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst)
+        elif base != ch and not FIRST_SYLLABLE <= cp <= LAST_SYLLABLE:
+            several[ch] = base
+    return "".join(src + marks), "".join(dst), several
 
 
 def strip_accents(c: Column | str) -> Column:
     """Canonical decomposition with nonspacing marks dropped (``Máxima año`` -> ``Maxima ano``).
 
-    Precomposed letters map to their base letter through a table generated from the
-    Unicode database; already decomposed marks are removed by category.  Characters with
-    no canonical decomposition (``ł``, ``ß``, ``²``) are unchanged.
+    Precomposed letters map to their base letters through a table generated from the Unicode
+    database, which also tells the marks.  Characters with no canonical decomposition (``ł``,
+    ``ß``, ``²``) are unchanged.
     """
-    src, dst = _accent_map()
-    return F.regexp_replace(F.translate(_col(c), src, dst), r"\p{Mn}", "")
+    src, dst, several = _accent_map()
+    plain = F.translate(_col(c), src, dst)
+    # Only texts with such a character are taken apart.
+    pieces = F.create_map(*[F.lit(x) for pair in several.items() for x in pair])
+
+    def letters(ch: Column) -> Column:
+        place = F.ascii(ch) - FIRST_SYLLABLE
+        tail = place % 28
+        syllable = F.concat(
+            F.substring(F.lit(LEADING), F.floor(place / 588).cast("int") + 1, 1),
+            F.substring(F.lit(MIDDLE), F.floor(place % 588 / 28).cast("int") + 1, 1),
+            F.when(tail > 0, F.substring(F.lit(TRAILING), tail, 1)).otherwise(""),
+        )
+        return F.when(ch.between(chr(FIRST_SYLLABLE), chr(LAST_SYLLABLE)), syllable).otherwise(F.coalesce(pieces[ch], ch))
+
+    composed = f"[{chr(FIRST_SYLLABLE)}-{chr(LAST_SYLLABLE)}{''.join(several)}]"
+    return F.when(plain.rlike(composed), F.array_join(F.transform(F.split(plain, ""), letters), "")).otherwise(plain)
 
 
 def normalize_name(c: Column | str) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +108,14 @@ def test_to_rate_decimal_rounds_half_even(spark):
 
     assert one(spark, X.to_rate_decimal, 10.875, "double") == Decimal("10.88")
     assert one(spark, X.to_rate_decimal, 5.125, "double") == Decimal("5.12")
+
+
+def test_strip_accents_of_every_character(spark):
+    def plain(text):
+        return "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
+
+    points = [c for c in range(1, sys.maxunicode + 1) if not 0xD800 <= c < 0xE000]
+    texts = ["|".join(map(chr, points[i : i + 500])) for i in range(0, len(points), 500)]
+    texts += ["각 ñ 한글", "a\u0301\u0323", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string").select("v", X.strip_accents("v").alias("r")).collect()
+    assert [r.v for r in rows if r.r != plain(r.v)] == []
