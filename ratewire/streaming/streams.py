@@ -202,15 +202,18 @@ def verdict_candidates(lines: DataFrame, tail: int = 5) -> DataFrame:
     union of each batch's own, so verdicts computed from the kept candidates equal
     verdicts computed from every line, whatever the arrival order.
     """
-    d = lines.dropDuplicates(["run_id", "line_no"])
     summary = (
-        d.where(F.col("line").contains(A.SUMMARY_MARK))
+        lines.where(F.col("line").contains(A.SUMMARY_MARK))
         .groupBy("run_id")
         .agg(F.max_by(F.struct("line_no", "line"), "line_no").alias("s"))
         .select("run_id", "s.line_no", "s.line")
     )
+    # Ranked before repeated lines are dropped, so that each task sends only its last lines on.
     w = Window.partitionBy("run_id").orderBy(F.col("line_no").desc())
-    last = d.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= tail).select("run_id", "line_no", "line")
+    last = (
+        lines.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= tail)
+        .dropDuplicates(["run_id", "line_no"]).select("run_id", "line_no", "line")
+    )
     return summary.unionByName(last)
 
 
