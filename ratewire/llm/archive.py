@@ -9,6 +9,7 @@ taken apart from its own bytes. Pages with the same payload share one full recor
 from __future__ import annotations
 
 import gzip
+import hashlib
 import uuid
 from collections.abc import Iterator
 
@@ -53,17 +54,21 @@ def record_bytes(row: dict) -> bytes:
 
 
 def parse_record(data: bytes) -> dict:
-    """What a record says of its page; the payload of a response is its HTTP body."""
+    """What a record says of its page; the payload of a response is its HTTP body, which must have
+    the digest and size that were recorded."""
     head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     body = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
     revisit = fields["WARC-Type"] == "revisit"
+    recorded = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["X-Payload-Length"])
+    if not revisit and (hashlib.sha1(body).hexdigest(), len(body)) != recorded:
+        raise ValueError(f"the payload of page {fields['X-Page-ID']} is damaged")
     return {
         "page_id": int(fields["X-Page-ID"]) if fields["X-Page-ID"] else None,
         "record_type": fields["WARC-Type"],
         "refers_to": int(fields["X-Refers-To-Page"]) if revisit else None,
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "payload_bytes": int(fields["X-Payload-Length"]),
+        "payload_digest": recorded[0],
+        "payload_bytes": recorded[1],
         "payload": None if revisit else body.decode(),
     }
 
@@ -128,8 +133,10 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     return stored(records.mapInArrow(write, INDEX), "archive-index")
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """Read the records that ``index`` selects: a row each, with the payload of responses."""
+def read_records(index: DataFrame, folder: str, task_bytes: int = 32 * 1024 * 1024) -> DataFrame:
+    """Read the records that ``index`` selects: a row each, with the payload of responses.
+
+    A task reads about ``task_bytes`` of archives. Damaged records fail the job."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pafs.FileSystem.from_uri(folder)
@@ -154,7 +161,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     kinds = {"long": pa.int64(), "string": pa.string()}
     schema = pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in RECORDS.split(", "))])
     places = index.select("file", "offset", "length")
-    placed = places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 0) // task_bytes)
+    # A given number, as the index alone is so small that one task would get all of it.
+    placed = places.repartitionByRange(max(1, tasks), "file", "offset").sortWithinPartitions("file", "offset")
     return placed.mapInArrow(read, RECORDS)
 
 
