@@ -104,6 +104,12 @@ while BANDS[-1] < 2**40:
 FEW, COMPARED = 24, 50
 
 
+def first_shingles(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """So many of the set's first hashes that two linked sets always share one of them."""
+    n = len(shingles)
+    return np.sort(mixed(shingles))[: n - -(-percent * n // 100) + 1]
+
+
 def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of which two sets with a similarity of ``percent`` have at least one in common.
 
@@ -139,8 +145,13 @@ def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def set_hash(shingles: np.ndarray) -> int:
+    return int(mixed(mixed(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
+def describe_sets(docs: DataFrame, words: int, percent: int, exact: bool) -> DataFrame:
     """doc_id, n_shingles, a hash of the set and its part hashes (once per task and set)."""
+    describing = first_shingles if exact else part_hashes
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -148,10 +159,10 @@ def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             counts, hashes, parts = [], [], []
             with np.errstate(over="ignore"):
                 for shingles in all_shingle_sets([t or "" for t in batch.column("text").to_pylist()], words):
-                    own = int(mixed(mixed(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
+                    own = set_hash(shingles)
                     counts.append(len(shingles))
                     hashes.append(own)
-                    parts.append(part_hashes(shingles, percent).view(np.int64) if len(shingles) and own not in seen else None)
+                    parts.append(describing(shingles, percent).view(np.int64) if len(shingles) and own not in seen else None)
                     seen.add(own)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(hashes, pa.int64()), pa.array(parts, pa.list_(pa.int64()))],
@@ -236,7 +247,7 @@ def only_near(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def join_similar(
-    docs: DataFrame, words: int = 3, percent: int = 90, block: int = 2000,
+    docs: DataFrame, words: int = 3, percent: int = 90, block: int = 2000, exact: bool = False,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
@@ -246,9 +257,14 @@ def join_similar(
     Documents without words have no shingles and no links. Rows without an id get a count but no
     component. Repeated rows stay, and rows that share an id share a component only if their
     texts are linked.
+
+    Of large sets only ``COMPARED`` parts are compared, which misses a link with a probability
+    below 1e-8. With ``exact`` none is missed, but passages that many documents share then bring
+    more sets together. Links below 67 percent are always found in the exact way.
     """
+    exact = exact or percent < 67  # parts are compared with the next band of sizes only
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sets = stored(describe_sets(docs, words, percent), "shingle-sets")
+    sets = stored(describe_sets(docs, words, percent, exact), "shingle-sets")
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
 
@@ -273,8 +289,10 @@ def join_similar(
     def compare(table: pa.Table) -> pa.Table:
         ids, texts, wanted = (table.column(c).to_pylist() for c in ("first_id", "text", "set_hash"))
         with np.errstate(over="ignore"):
-            shingles = dict(zip(zip(ids, wanted, strict=True), all_shingle_sets(texts, words), strict=True))
-            links = spanning_links(list(shingles.values()), percent)
+            # Rows that share an id may have other texts than the one that is in this group.
+            found = zip(ids, wanted, all_shingle_sets([t or "" for t in texts], words), strict=True)
+            shingles = {(one, own): s for one, own, s in found if len(s) and set_hash(s) == own}
+            links = spanning_links(list(shingles.values()), percent) if shingles else []
         names = [key[0] for key in shingles]
         return pa.table({
             "a": pa.array([names[x] for x, _ in links], pa.int64()), "b": pa.array([names[y] for _, y in links], pa.int64())
