@@ -36,7 +36,34 @@ def plain(text: str) -> str:
     return words if any(map(str.isalpha, words)) else ""
 
 
-def suffix_automaton(text: str, symbols: dict[str, int]) -> np.ndarray:
+#: Automata of up to so many states x symbols are kept as a whole table.
+WHOLE = 4_000_000
+
+
+class Transitions:
+    """The next state for many states and symbols at once; 0 where there is none."""
+
+    def __init__(self, following: list[dict[int, int]], width: int):
+        self.width = np.int64(width)
+        keys = np.array([state * width + symbol for state, row in enumerate(following) for symbol in row], dtype=np.int64)
+        values = np.array([after for row in following for after in row.values()], dtype=np.int32)
+        self.keys = None
+        if len(following) * width <= WHOLE:
+            self.values = np.zeros(len(following) * width, dtype=np.int32)
+            self.values[keys] = values
+        else:  # many letters: nearly all of the table would be empty
+            order = np.argsort(keys)
+            self.keys, self.values = np.append(keys[order], np.int64(2**62)), np.append(values[order], np.int32(0))
+
+    def __call__(self, states: np.ndarray | int, symbols: np.ndarray) -> np.ndarray:
+        wanted = states * self.width + symbols
+        if self.keys is None:
+            return self.values[wanted]
+        places = np.searchsorted(self.keys, wanted)
+        return np.where(self.keys[places] == wanted, self.values[places], 0)
+
+
+def suffix_automaton(text: str, symbols: dict[str, int]) -> Transitions:
     """Next state by state and symbol, for all phrases of ``text``; 1 is the start, 0 is none."""
     following: list[dict[int, int]] = [{}, {}]
     link, length, last = [0, 0], [0, 0], 1
@@ -63,10 +90,7 @@ def suffix_automaton(text: str, symbols: dict[str, int]) -> np.ndarray:
                     following[state][symbol] = copy
                     state = link[state]
         last = new
-    table = np.zeros((len(following), len(symbols) + 1), dtype=np.int32)
-    for state, row in enumerate(following):
-        table[state, list(row)] = list(row.values())
-    return table
+    return Transitions(following, len(symbols) + 1)
 
 
 @dataclass
@@ -104,7 +128,6 @@ class Languages:
         running = np.searchsorted(-length, -np.arange(STRETCH), side="left")
         counts = np.zeros((len(texts), len(self.names)))
         for k, table in enumerate(self.tables):
-            width, flat = table.shape[1], table.ravel()
             # From state 0 every symbol begins a phrase; so does what follows an unknown one.
             begun = np.zeros(len(order), dtype=np.int32)
             state = np.zeros(len(order), dtype=np.int32)
@@ -113,19 +136,18 @@ class Languages:
                 if not n:
                     break
                 symbol = codes[begin[:n] + step]
-                after = flat[state[:n] * np.int64(width) + symbol]
+                after = table(state[:n], symbol)
                 none = after == 0
                 begun[:n] += none
-                state[:n] = np.where(none, table[1][symbol], after)
+                state[:n] = np.where(none, table(1, symbol), after)
             counts[:, k] = np.bincount(owner, begun, len(texts))
         return counts
 
-    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
-        """(language, score) of each text; ties go to the first name. Texts that don't fit their
-        best language are in none."""
+    def predict(self, texts: list[str]) -> list[tuple[str, float, bool]]:
+        """(language, score, whether the text fits it) of each text; ties go to the first name."""
         cleaned = [plain(t) for t in texts]
         known = [i for i, t in enumerate(cleaned) if t]
-        found = [(UNKNOWN, 0.0)] * len(texts)
+        found = [(UNKNOWN, 0.0, False)] * len(texts)
         if not known or not self.names:
             return found
         groups = np.cumsum([len(cleaned[i]) for i in known]) // TOGETHER
@@ -137,10 +159,10 @@ class Languages:
         for i, row, count in zip(known, costs, counts, strict=True):
             best, size = int(row.argmin()), len(cleaned[i])
             # The fewer letters, the more chance there is in the count.
-            if count[best] > self.limits.get(self.names[best], np.inf) * size + 2 * np.sqrt(size):
-                continue
+            fits = count[best] <= self.limits.get(self.names[best], np.inf) * size + 2 * np.sqrt(size)
             others = np.delete(row, best)
-            found[i] = (self.names[best], float(1 - row[best] / (row[best] + others.min())) if len(others) else 1.0)
+            score = float(1 - row[best] / (row[best] + others.min())) if len(others) else 1.0
+            found[i] = (self.names[best], score, bool(fits))
         return found
 
 
@@ -205,9 +227,10 @@ def learn_languages(
 
 
 def identify_languages(docs: DataFrame, languages: Languages, text_col: str = "text") -> DataFrame:
-    """``docs`` with lang_pred and lang_score (0 to 1: how much better than the second best).
+    """``docs`` with lang_pred, lang_score (0 to 1: how much better than the second best) and
+    lang_fits (false for text that takes too many phrases to be in any of the languages).
 
-    Texts that are null, have no letter or fit no language get ``und`` and 0. All rows and other columns stay.
+    Texts that are null or have no letter get ``und``, 0 and false. All rows and other columns stay.
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,10 +240,12 @@ def identify_languages(docs: DataFrame, languages: Languages, text_col: str = "t
             kept = [c for c in batch.schema.names if c not in added]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array([x[0] for x in found], pa.string()),
-                 pa.array([x[1] for x in found], pa.float64())], [*kept, *added],
+                 pa.array([x[1] for x in found], pa.float64()), pa.array([x[2] for x in found], pa.bool_())], [*kept, *added],
             )
 
-    added = ["lang_pred", "lang_score"]
+    added = ["lang_pred", "lang_score", "lang_fits"]
     rest = docs.drop(*added)
-    schema = rest.withColumns({"lang_pred": F.lit(None).cast("string"), "lang_score": F.lit(None).cast("double")}).schema
+    schema = rest.withColumns({
+        "lang_pred": F.lit(None).cast("string"), "lang_score": F.lit(None).cast("double"), "lang_fits": F.lit(None).cast("boolean")
+    }).schema
     return rest.mapInArrow(identify, schema)
