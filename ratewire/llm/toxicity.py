@@ -4,7 +4,8 @@ Only whole documents are labelled, and a single sentence can make one toxic. So
 score comes from its words, a document is toxic unless every sentence is harmless (noisy-or),
 and the words' weights are trained through that combination from the documents' labels. The
 sentence scores then show where the offence lies. What no known word explains counts once per
-document, so harmless sentences add nothing however many there are.
+document, so harmless sentences add nothing however many there are, and weakly telling ones count
+only beyond what clean text of that length holds by chance.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from ratewire.llm.word_table import WordTable
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Sentences that score less are weak evidence, of which clean texts hold some by chance.
+WEAK = 0.3
 SENTENCES = "array<struct<start:int,end:int,score:double>>"
 
 
@@ -48,6 +51,17 @@ class ToxicWords:
 
     weights: dict[str, tuple[float, float]]
     base: float
+    #: Mean and variance of the weak evidence in a sentence of clean text.
+    chance: tuple[float, float] = (0.0, 0.0)
+
+    def harm(self, evidence: list[float], sentences: int) -> float:
+        """-log(1 - score) of a text, from what each telling sentence adds to it.
+
+        Weak evidence counts as far as it exceeds what clean text of that many sentences holds.
+        """
+        weak = [x for x in evidence if x < -np.log1p(-WEAK)]
+        by_chance = self.chance[0] * sentences + 3 * np.sqrt(self.chance[1] * sentences)
+        return float(np.logaddexp(0, self.base)) + sum(evidence) - min(sum(weak), by_chance)
 
     def table(self) -> WordTable:
         known, none = self.weights, (0.0, 0.0)
@@ -132,7 +146,12 @@ def train(
         squares = 0.99 * squares + 0.01 * gradient**2
         move = rate * (means / (1 - 0.9**step)) / (np.sqrt(squares / (1 - 0.99**step)) + 1e-8)
         weights, base = np.maximum(weights - move[:-1], 0), base - move[-1]
-    return ToxicWords({f: (telling[f], float(weights[i])) for f, i in numbers.items()}, float(base))
+    added = np.logaddexp(0, base + np.bincount(row, weights[column], len(owner))) - np.logaddexp(0, base)
+    weak = added[(labels[owner] == 0) & (added < -np.log1p(-WEAK))]
+    clean = max(1, sum(len(parts) for parts, label in zip(sentences, labels, strict=True) if not label))
+    mean = weak.sum() / clean
+    chance = (float(mean), float((weak**2).sum() / clean - mean**2))
+    return ToxicWords({f: (telling[f], float(weights[i])) for f, i in numbers.items()}, float(base), chance)
 
 
 def learn_toxicity(
@@ -173,18 +192,18 @@ def score_toxicity(
             scores, places = [], []
             for text in batch.column(text_col).to_pylist():
                 text = text or ""
-                harm, found = rest if text else 0.0, []
+                evidence, found, count = [], [], 0
                 low = text.lower()
                 if len(low) != len(text):  # a few capitals become two characters
                     low = "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
-                for sentence in SENTENCE.finditer(low):
+                for count, sentence in enumerate(SENTENCE.finditer(low), 1):
                     weight = sum(map(table.__getitem__, sentence[0].split()))
                     if weight:
                         own = float(np.logaddexp(0, model.base + weight))
-                        harm += own - rest
+                        evidence.append(own - rest)
                         if 1 - np.exp(-own) >= offending:
                             found.append({"start": sentence.start(), "end": sentence.end(), "score": 1 - np.exp(-own)})
-                scores.append(float(-np.expm1(-harm)))
+                scores.append(float(-np.expm1(-model.harm(evidence, count))) if text else 0.0)
                 places.append(found)
                 table.trim()
             kept = [c for c in batch.schema.names if c not in added]
