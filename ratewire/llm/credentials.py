@@ -160,6 +160,14 @@ def link_parts(parts: Column, reach: int) -> Column:
     return F.transform(kept, lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name that begins like ``name`` and that ``docs`` doesn't have."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def find_credentials(
     docs: DataFrame, text_col: str = "text", spans_col: str = "credentials", reach: int = 200
 ) -> DataFrame:
@@ -170,18 +178,19 @@ def find_credentials(
     that name.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    low = F.col("_low")
+    lowered, weak = unused(docs, "_low"), unused(docs, "_weak")
+    low = F.col(lowered)
     strong = [
         places(text, ASSIGNED, lambda m: F.when(F.length(F.regexp_extract(m, ASSIGNED, 2)) >= 8, 0), has_any(low, SECRET_WORDS)),
         places(text, ACCESS_KEY, lambda m: F.when(F.length(m) >= 16, 1), text.contains("AKIA")),
         places(text, HEXADECIMAL, lambda m: F.lit(2), text.rlike(HEXADECIMAL)),
     ]
-    found = docs.withColumn("_low", F.lower(text))
+    found = docs.withColumn(lowered, F.lower(text))
     found = found.withColumns(
-        {spans_col: F.concat(*strong), "_weak": places(text, WEAK, weak_kind, has_any(low, IDENTIFIER_WORDS))}
+        {spans_col: F.concat(*strong), weak: places(text, WEAK, weak_kind, has_any(low, IDENTIFIER_WORDS))}
     )
-    ends = places(text, SCOPE_END, lambda m: F.lit(-1), F.size("_weak") > 0)
-    found = found.withColumn(spans_col, F.array_sort(F.concat(spans_col, "_weak", ends))).drop("_low", "_weak")
+    ends = places(text, SCOPE_END, lambda m: F.lit(-1), F.size(weak) > 0)
+    found = found.withColumn(spans_col, F.array_sort(F.concat(spans_col, weak, ends))).drop(lowered, weak)
     linked = F.when(
         F.exists(spans_col, lambda x: x["kind"] >= STRONG), link_parts(F.col(spans_col), reach)
     ).otherwise(F.col(spans_col))
@@ -199,16 +208,17 @@ def listed(spans: Column) -> Column:
 def redact_credentials(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]", reach: int = 200) -> DataFrame:
     """``docs`` with everything found in the text replaced by ``mark``; other texts, null ones
     too, stay as they are."""
-    found = find_credentials(docs, text_col, "_spans", reach)
+    spans = unused(docs, "_spans")
+    found = find_credentials(docs, text_col, spans, reach)
     text = F.col(text_col)
     kept = scan(
-        F.col("_spans"), F.lit(0), "int", "string",
+        F.col(spans), F.lit(0), "int", "string",
         lambda at, s: (
             F.greatest(at, s["end"]),
             F.when(s["start"] >= at, F.concat(F.substring(text, at + 1, s["start"] - at), F.lit(mark))).otherwise(""),
         ),
     )
-    tail = F.substring(text, F.array_max(F.transform("_spans", lambda s: s["end"])) + 1, F.length(text))
+    tail = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
     return found.withColumn(
-        text_col, F.when(F.size("_spans") > 0, F.concat(F.array_join(kept, ""), tail)).otherwise(text)
-    ).drop("_spans")
+        text_col, F.when(F.size(spans) > 0, F.concat(F.array_join(kept, ""), tail)).otherwise(text)
+    ).drop(spans)
