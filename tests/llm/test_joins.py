@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from ratewire.llm import archive, hamming_search, hash_forest, shingle_join
 
@@ -37,6 +38,42 @@ def test_similar_documents_and_their_groups(spark):
     assert not shingle_join.join_similar(docs.where("false")).collect()
 
 
+def plain_groups(rows, percent):
+    """The smallest id that each row is linked with, by comparing all pairs."""
+    sets, group = [shingles(t) for _, t in rows], list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    return {rows[i][0]: rows[group[i]][0] for i in range(len(rows))}
+
+
+@pytest.mark.parametrize("percent", [50, 90])
+def test_exact_join_of_large_and_small_sets(spark, percent):
+    # Made-up words; copies that differ as much as a link allows, or a little more.
+    rng, rows = random.Random(percent), []
+    for size in (8, 15, 40, 1200):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(size + 2)]
+        rows.append((len(rows), " ".join(base)))
+        for part in (0.8, 1, 1.2):
+            left = round(size * (1 - (100 - percent) / 100 * part))
+            rows.append((len(rows), " ".join(base[: left + 2])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in shingle_join.join_similar(docs, percent=percent, exact=True).collect()}
+    assert got == plain_groups(rows, percent)
+    assert {r.doc_id: r.component_id for r in shingle_join.join_similar(docs, percent=percent).collect()} == got
+
+
+def test_rows_that_share_an_id_keep_their_own_texts(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, None), (1, long), (1, "quite another text"), (2, long + " x"), (3, long), (None, long), (None, None)]
+    found = shingle_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found) == [
+        (0, 0, 0), (0, 58, 0), (1, 0, 1), (1, 1, 1), (1, 58, 1), (2, 59, 1), (3, 58, 1)
+    ]
+
+
 def test_short_texts_have_the_same_shingles_alone_and_among_others():
     texts = [" ".join("abcdef"[:n]) for n in range(7)]
     with np.errstate(over="ignore"):
@@ -87,3 +124,14 @@ def test_archives_give_back_every_page(spark):
         revisit = page_id in (1, 2)
         assert got[page_id].refers_to == (3 if revisit else None)
         assert got[page_id].payload == (None if revisit else html or "")
+    size = index.agg({"length": "sum"}).first()[0]
+    assert archive.read_records(index, folder, task_bytes=size // 3).rdd.getNumPartitions() >= 3
+    assert not archive.read_records(index.where("false"), folder).collect()
+
+
+def test_a_changed_payload_is_noticed():
+    row = {"page_id": 1, "url": "u", "html": "text", "record_type": "response", "refers_to": None, "payload_bytes": 4}
+    digest = hashlib.sha1(b"text").hexdigest()
+    assert archive.parse_record(archive.record_bytes(row | {"payload_digest": digest}))["payload"] == "text"
+    with pytest.raises(ValueError, match="page 1 is damaged"):
+        archive.parse_record(archive.record_bytes(row | {"payload_digest": digest, "html": "texT"}))

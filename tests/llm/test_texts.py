@@ -3,11 +3,13 @@
 import base64
 import os
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratewire.llm import credentials, language, packing, sentence_pieces, toxicity
@@ -74,7 +76,9 @@ def test_credentials_against_plain_search(spark):
         None, "", "é😀 password: token: abcdefgh123 secret = 'zzzzzzzz99'", f"user_id=alice99 and {key} at https://db.example/x",
         f"{key} alone", f"user_id=alice99\n\n{key}", "AKIA" + "A" * 12 + " AKIA1 " + "0a" * 16, "token=12345678 " * 600,
     ]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumns(
+        {name: F.lit("kept") for name in ("_low", "_weak", "_spans")}
+    )
     assign = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
     weak = {}
     for row in credentials.find_credentials(docs).collect():
@@ -88,7 +92,9 @@ def test_credentials_against_plain_search(spark):
         assert [x for x in found if x[1] < credentials.STRONG] == expected
         weak[row.doc_id] = [credentials.KINDS[x[1]] for x in found if x[1] >= credentials.STRONG]
     assert {k: v for k, v in weak.items() if v} == {3: ["identifier", "secret", "endpoint"]}
-    clean = {r.doc_id: r.text for r in credentials.redact_credentials(docs).collect()}
+    redacted = credentials.redact_credentials(docs)
+    assert redacted.columns == docs.columns
+    clean = {r.doc_id: r.text for r in redacted.where("_low = 'kept' and _weak = 'kept' and _spans = 'kept'").collect()}
     assert clean[3] == "user_id=alice99 and".replace("user_id=alice99", "[SECRET]") + " [SECRET] at [SECRET]"
     assert clean[0] is None and clean[4] == texts[4]
 
@@ -124,10 +130,32 @@ def test_text_in_no_known_language_is_rejected(spark, sf_mid):
     rows = [(-1 - i, text, "en") for i, text in enumerate(odd)] + [(-100, "hello world", "xx")]
     both = docs.union(spark.createDataFrame(rows, docs.schema))
     found = language.identify_languages(both, language.learn_languages(both)).collect()
-    assert {r.doc_id for r in found if r.lang_pred == language.UNKNOWN} == {-1 - i for i in range(len(odd))}
+    assert {r.doc_id for r in found if not r.lang_fits} == {-1 - i for i in range(len(odd))}
+    assert language.UNKNOWN not in {r.lang_pred for r in found}  # there are letters, so one is the nearest
 
 
-def test_phrases_are_the_longest_matches():
+def test_many_letters_take_little_memory():
+    # Made up: a language of 6000 characters beside one of few.
+    han = "".join(map(chr, 0x4E00 + np.random.default_rng(3).integers(0, 6000, 20_000)))
+    known = language.Languages({"a": "abracadabra " * 50, "c": han})
+    known.build()
+    assert sum(t.values.nbytes + (0 if t.keys is None else t.keys.nbytes) for t in known.tables) < 60_000_000
+    assert [x[0] for x in known.predict([han[500:700], "abra", han[:30]])] == ["c", "a", "c"]
+
+
+def test_predictions_do_not_depend_on_the_stretches(spark, sf_mid, monkeypatch):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
+    learned = language.learn_languages(docs.where("doc_id % 4 <> 0"))
+    texts = [r.text or "" for r in docs.where("doc_id % 4 = 0").limit(150).collect()]
+    learned.build()
+    short = learned.predict(texts)
+    monkeypatch.setattr(language, "STRETCH", 1 << 18)  # longer than every text
+    assert [(x[0], x[2]) for x in learned.predict(texts)] == [(x[0], x[2]) for x in short]
+
+
+@pytest.mark.parametrize("whole", [0, 10**6])
+def test_phrases_are_the_longest_matches(monkeypatch, whole):
+    monkeypatch.setattr(language, "WHOLE", whole)
     known = language.Languages({"a": "abracadabra", "b": "banana band"})
     known.build()
 
@@ -210,3 +238,34 @@ def test_words_weigh_the_same_with_punctuation():
     for word in ("a", "a,", "ab", "ab,", "(ab)", "坏人", "坏人。", "zorps!", "zor,", "abc,", "ab1", "7", ",", "b,"):
         known = [weights[f] for f in toxicity.word_features(word) if f in weights]
         assert table[word] == max(known, default=(0, 0.0))[1], word
+
+
+def test_joined_clean_texts_are_not_toxic(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    model = toxicity.learn_toxicity(docs, labels)
+    marked = toxicity.score_toxicity(docs.join(labels, "doc_id").where("text is not null and toxic in (0, 1)"), model).collect()
+    assert np.mean([r.toxicity >= 0.3 for r in marked if r.toxic]) > 0.9
+    clean = [r.text for r in marked if not r.toxic and r.toxicity < 0.3]
+    joined = spark.createDataFrame([(". ".join(clean[i::30]),) for i in range(30)], "text string")
+    assert np.mean([r.toxicity >= 0.3 for r in toxicity.score_toxicity(joined, model).collect()]) < 0.05
+
+
+def test_elements_without_text_do_not_split_a_paragraph():
+    page = '<p>One <script>x</script>two<svg><p>n</svg></p><div class="user-comments"><p>no</div><p class="reader-comments">no<p>Three'
+    assert main_text(page) == "One two\n\nThree"
+
+
+def test_the_article_is_found_without_being_marked(sf_mid, spark):
+    pages = [r.html or "" for r in spark.read.parquet(f"{sf_mid}/pages.parquet").select("html").collect()]
+    bare = [re.sub(r"<(/?)(?:article|main)\b", r"<\1div", page) for page in pages]
+    same = [main_text(a) == main_text(b) for a, b in zip(pages, bare, strict=True)]
+    assert np.mean(same) > 0.95
+
+
+@pytest.mark.parametrize("part", ["<a", "<a '", "<div>", "<div class=", "<!--", "<script>", "</b>", "<p>x</div>", "<"])
+def test_malformed_pages_take_linear_time(part):
+    page = part * (1_000_000 // len(part)) + ">"
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 10  # seconds; a pattern that tries all ends takes hours
