@@ -19,7 +19,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     document has, and encoded or random letters go."""
     languages = language.learn_languages(docs)
     found = language.identify_languages(docs, languages)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    return found.where("lang_fits").select(docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,10 +30,23 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose five-word shingles agree to eight tenths: the one
-    with the smallest id, after which the group is named."""
-    groups = shingle_join.join_similar(docs, words=5, percent=80)
-    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    with the smallest id, after which the group is named.
+
+    Documents without an id are in the groups too and stay only if no other is. Rows that repeat
+    an id and its text count once.
+    """
+    key = credentials.unused(docs, "_key")
+    # Without an id, the text gives one that is larger than any other.
+    from_text = F.xxhash64("text").bitwiseAND(F.lit(2**61 - 1)).bitwiseOR(F.lit(2**62))
+    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), from_text))
+    groups = shingle_join.join_similar(keyed, words=5, percent=80, id_col=key)
+    others = groups.where("component_id <> doc_id").select(F.col("doc_id").alias(key)).distinct()
+    kept = keyed.join(others, key, "left_anti")
+    repeated = kept.groupBy(key).count().where("count > 1").select(key)
+    if not repeated.isEmpty():
+        once = kept.join(repeated, key, "left_semi").dropDuplicates([key, "text"])
+        kept = kept.join(repeated, key, "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
