@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 import warnings
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -443,6 +444,65 @@ def bulletin_ingest(
     return plan.outcome
 
 
+# -- run tables --------------------------------------------------------------------------------
+
+
+def unrecorded_loads(stored: dict[str, DataFrame], runs: DataFrame, loads: DataFrame) -> DataFrame:
+    """Publishers' months of which a target (``max`` or ``other``) holds more rows than the runs
+    recorded: target, source_id, period, stored_rows, recorded_rows, missing_rows.
+
+    Exact repeats in ``loads`` count once.
+    """
+    names = F.create_map(*[F.lit(x) for target, name in TARGET_TABLE_NAMES.items() for x in (name, target)])
+    recorded = (
+        loads.distinct().join(runs.select("run_id", "source_id"), "run_id")
+        .groupBy(names[F.col("table_name")].alias("target"), "source_id", "period")
+        .agg(F.sum("loaded").alias("recorded_rows"))
+    )
+    counts = [
+        rows.groupBy(F.lit(target).alias("target"), "source_id", "period").agg(F.count("*").alias("stored_rows"))
+        for target, rows in stored.items()
+    ]
+    held = F.coalesce("recorded_rows", F.lit(0))
+    return (
+        reduce(DataFrame.unionByName, counts).join(recorded, ["target", "source_id", "period"], "left")
+        .select("target", "source_id", "period", "stored_rows", held.cast("long").alias("recorded_rows"),
+                (F.col("stored_rows") - held).cast("long").alias("missing_rows"))
+        .where("missing_rows > 0")
+    )
+
+
+def record_missing_loads(spark: SparkSession, warehouse: Warehouse, host: str = "spark") -> DataFrame:
+    """Complete the run tables, so that their totals match the targets again.
+
+    Every publisher with unrecorded rows gets a new run with a load for each of its months. Returns
+    ``unrecorded_loads``; a second time there are none. The runs are written before their loads, so
+    a job that was stopped between them can be started again.
+    """
+
+    def held(path: str, schema) -> DataFrame:
+        rows = TG.read_target(spark, path, schema)
+        return spark.createDataFrame([], schema) if rows is None else rows
+
+    stored = {"max": _stored(spark, warehouse.max_rates, "max"), "other": _stored(spark, warehouse.other_rates, "other")}
+    missing = materialize(unrecorded_loads(stored, held(warehouse.ingest_runs, INGEST_RUNS), held(warehouse.run_loads, RUN_LOADS)))
+    number = F.row_number().over(Window.orderBy("source_id")) + F.lit(_last_run_id(spark, warehouse))
+    ids = materialize(missing.select("source_id").distinct().select("source_id", number.cast("long").alias("run_id")))
+    now = F.current_timestamp()
+    runs = ids.select(
+        "run_id", "source_id", F.lit(host).alias("host"), now.alias("started_at"), now.alias("ended_at"), F.lit(0).alias("exit_code")
+    )
+    own = Window.partitionBy("run_id").orderBy("target", "period")
+    loads = missing.join(ids, "source_id").select(
+        "run_id", F.row_number().over(own).alias("seq"),
+        F.when(F.col("target") == "max", TARGET_TABLE_NAMES["max"]).otherwise(TARGET_TABLE_NAMES["other"]).alias("table_name"),
+        "period", F.col("missing_rows").alias("processed"), F.col("missing_rows").alias("loaded"),
+    )
+    TG.append(runs, warehouse.ingest_runs)
+    TG.append(loads, warehouse.run_loads)
+    return missing
+
+
 # -- rebuild ---------------------------------------------------------------------------------
 
 

@@ -374,3 +374,40 @@ def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         publishers.withColumn("m", F.explode(months)).join(fetched, ["source_id", "m"], "left").withColumns(counts)
         .select("source_id", months_period("m").alias("month"), "fetches", "ok", (F.col("fetches") > 0).alias("fetched"))
     )
+
+
+def rate_index(rates: DataFrame) -> DataFrame:
+    """A monthly index of stored maximum rates per segment that only true rate movements change.
+
+    Each month is compared with the segment's month before it, over the publishers that have a rate
+    in both (the largest, if there are several), and the ratios are chained from 100. A new chain
+    begins where no publisher has both, or a sum is not above 0. Odd periods take no part.
+    """
+    own = rates.where(valid_period("period")).groupBy("segment", "source_id", "period").agg(
+        F.max("max_rate").alias("rate")
+    )
+    by_month = Window.partitionBy("segment").orderBy("period")
+    months = own.select("segment", "period").distinct().withColumn("before", F.lag("period").over(by_month))
+    earlier = own.select("segment", "source_id", F.col("period").alias("before"), F.col("rate").alias("then"))
+    sums = (
+        own.join(months, ["segment", "period"]).join(earlier, ["segment", "source_id", "before"], "left")
+        .groupBy("segment", "period").agg(
+            F.count("then").alias("publishers"),
+            F.sum(F.when(F.col("then").isNotNull(), F.col("rate"))).cast("double").alias("now"),
+            F.sum("then").cast("double").alias("then"),
+        )
+    )
+    goes_on = F.coalesce((F.col("now") > 0) & (F.col("then") > 0), F.lit(False))
+    chained = sums.withColumn("ratio", F.when(goes_on, F.col("now") / F.col("then"))).withColumn(
+        "chain", F.sum(F.col("ratio").isNull().cast("int")).over(by_month).cast("int")
+    )
+    in_chain = Window.partitionBy("segment", "chain").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    return chained.select(
+        "segment", "period", "chain", "publishers",
+        (F.product(F.coalesce("ratio", F.lit(1.0))).over(in_chain) * 100).alias("rate_index"),
+    )
+
+
+def market_rate_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``rate_index`` of the stored maximum rates."""
+    return rate_index(_t(spark, tables_dir, "loaded_max_rates"))
