@@ -7,10 +7,11 @@ aggregate per page for the layout checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewire.functions.text import (
+    WS,
     clean_text,
     round_rate,
     spanish_period,
@@ -245,6 +246,7 @@ def accent_twins(numeric: DataFrame) -> DataFrame:
     """Numeric slice rows whose segment has no partner on the other side of the page.
 
     ``accent_twin`` tells whether a partner exists once accents are stripped on both sides.
+    The rate stays with its row.
     """
     seg = numeric.withColumn("segment", clean_text("concept")).withColumn(
         "plain", strip_accents("segment")
@@ -267,5 +269,32 @@ def accent_twins(numeric: DataFrame) -> DataFrame:
         (unmatched[BODY] == twins[BODY]) & (unmatched["side"] != twins["o_side"]) & (unmatched["plain"] == twins["o_plain"]),
         "left",
     ).select(
-        unmatched[BODY], "side", "record_idx", "segment", F.coalesce("twin", F.lit(False)).alias("accent_twin")
+        unmatched[BODY], "side", "record_idx", "segment", "rate", F.coalesce("twin", F.lit(False)).alias("accent_twin")
+    )
+
+
+def segment_stem(segment: Column | str) -> Column:
+    """What two spellings of a segment share: its words without accents and without a footnote
+    number at the end (``INVERSIÓN PÚBLICA 1`` gives ``INVERSION PUBLICA``)."""
+    words = trim_ws(F.regexp_replace(strip_accents(segment), f"{WS}+", " "))
+    return F.regexp_replace(words, " [0-9]+$", "")
+
+
+def stem_matches(unmatched: DataFrame) -> DataFrame:
+    """Pairs of a maximum and a referential rate that alone on their page share a stem.
+
+    ``unmatched`` are rows of ``accent_twins``. A stem with more rows on either side is ambiguous
+    and gives nothing. Output: body_key, stem, segment (as on the maximum side), max_rate, ref_rate.
+    """
+
+    def of(side: str, column: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col(column)))
+
+    return (
+        unmatched.withColumn("stem", segment_stem("segment")).groupBy(BODY, "stem")
+        .agg(
+            F.count("*").alias("rows"), of("max", "segment").alias("segment"),
+            of("max", "rate").alias("max_rate"), of("ref", "rate").alias("ref_rate"),
+        )
+        .where("rows = 2 and max_rate is not null and ref_rate is not null").drop("rows")
     )

@@ -231,6 +231,34 @@ def unmatched_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def recovered_segment_rates(b: Bulletins) -> DataFrame:
+    """Segment rates that the exact join loses because a page spells a segment in two ways.
+
+    The rows of ``unmatched_segments`` are matched by their stem (see ``segment_stem``), each at most
+    once. A match gets the spelling that most published segment rates with its stem have, or else
+    that of its maximum rate. Spellings are counted per body and weighed by its fetches.
+    """
+    matches = R.stem_matches(R.accent_twins(b.numeric.join(b.body_rejects, BODY, "left_anti")))
+    fetches = b.page_bodies.groupBy(BODY).agg(F.count("*").alias("fetches"))
+    usual = (
+        b.body_segment_rates.join(fetches, BODY)
+        .groupBy("segment").agg(F.sum("fetches").alias("rows"))
+        .groupBy(R.segment_stem("segment").alias("stem"))
+        .agg(F.min(F.struct((-F.col("rows")).alias("order"), "segment"))["segment"].alias("usual"))
+    )
+    named = R.stamp_period(matches.join(usual, "stem", "left"), b.periods).withColumn(
+        "segment", F.coalesce("usual", "segment")
+    )
+    return X.for_snapshots(named, b.page_bodies).select(
+        "source_id", "snapshot_id", "segment", "max_rate", "ref_rate", "period"
+    )
+
+
+def segment_match_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment rates of accepted pages that only differ in accents or a footnote number between tables."""
+    return recovered_segment_rates(bulletins(spark, tables_dir))
+
+
 def segment_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every published segment label with how many pages and publishers used it, and when."""
     return segment_rates(spark, tables_dir).groupBy("segment").agg(

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewire.functions.text import months_period, period_months
 from ratewire.operators.extract import BODY
 from ratewire.plans.bulletins import Bulletins
 from ratewire.plans.extraction_queries import conform_other_rates, conform_segment_rates
@@ -156,3 +157,36 @@ def check_loan_caps(loans: DataFrame, rates: DataFrame) -> DataFrame:
         F.col("in_force.period").alias("cap_period"), F.col("in_force.cap").alias("cap"),
         (F.col("rate") > F.col("in_force.cap")).alias("above"),
     )
+
+
+def floating_interest(loans: DataFrame, rates: DataFrame, months: int = 12) -> DataFrame:
+    """Interest of floating-rate loans over their first ``months`` months, the month of granting first.
+
+    ``loans`` has loan_id, source_id, segment, granted (YYYYMM) and principal; ``rates`` are the
+    stored maximum rates. Every month takes the referential rate of the newest stored month not
+    after it; of several rows the largest. Months before any stored rate bear no interest.
+    Adds priced_months, changes (months whose rate differs from the month before), last_rate and
+    interest. As for the caps, a segment's months travel as one short array.
+    """
+    stored = (
+        rates.where(F.col("ref_rate").isNotNull())
+        .groupBy("source_id", "segment", "period").agg(F.max("ref_rate").alias("rate"))
+        .groupBy("source_id", "segment").agg(F.collect_list(F.struct("period", "rate")).alias("stored"))
+    )
+
+    def in_force(i: Column) -> Column:
+        month = months_period(period_months("granted") + i)
+        return F.array_max(F.filter("stored", lambda x: x["period"] <= month))["rate"]
+
+    priced = loans.join(stored, ["source_id", "segment"], "left").withColumn(
+        "monthly", F.transform(F.sequence(F.lit(0), F.lit(months - 1)), in_force)
+    )
+    monthly = F.col("monthly")
+    changed = F.filter(F.sequence(F.lit(0), F.lit(months - 1)), lambda i: F.get(monthly, i) != F.get(monthly, i - 1))
+    known = F.filter(monthly, lambda r: r.isNotNull())
+    interest = F.aggregate(known, F.lit(0.0), lambda total, r: total + F.col("principal") * r.cast("double") / 1200)
+    return priced.select(
+        "loan_id", "source_id", "segment", "granted",
+        F.size(known).alias("priced_months"), F.size(changed).alias("changes"),
+        F.get(monthly, F.lit(months - 1)).alias("last_rate"), interest.alias("interest"),
+    )

@@ -136,3 +136,20 @@ def test_ingest_notifies_where_there_is_an_outbox(spark, sf_small, tmp_path):
         L.bulletin_ingest(spark, snaps, sources, wh, notify=notify)
         queued.append(spark.read.parquet(wh.outbox).count() if TG.target_exists(spark, wh.outbox) else None)
     assert queued == [1, 0, None]
+
+
+def test_floating_interest_equals_a_plain_loop(spark):
+    stored = [(1, "A", "9.00", r, p) for r, p in (("3.00", 202411), ("2.00", 202411), ("4.00", 202500), ("5.00", 202503), ("5.00", 202504), ("1.00", 202601))]
+    rates = max_rates(spark, stored + stored[:2] + [(2, "A", "9.00", "6.00", 202512)])
+    rates = rates.union(spark.createDataFrame([(1, "A", Decimal(9), None, 202502), (3, "A", Decimal(9), None, 202401)], LOADED_MAX_RATES))
+    loans = [(i, s, "A", g, 1200.0 * i) for i, (s, g) in enumerate([(1, 202410), (1, 202412), (1, 202502), (2, 202501), (2, 202412), (3, 202501), (4, 202501), (1, 202312)])]
+    got = {r.loan_id: r for r in TJ.floating_interest(spark.createDataFrame(loans, "loan_id long, source_id long, segment string, granted int, principal double"), rates).collect()}
+    assert len(got) == len(loans)
+    known = [(1, p, Decimal(r)) for _, _, _, r, p in stored] + [(2, 202512, Decimal(6))]
+    for loan_id, source, _, granted, principal in loans:
+        months = [granted + i if granted % 100 + i <= 12 else granted + 88 + i for i in range(12)]
+        monthly = [max(((p, r) for s, p, r in known if s == source and p <= m), default=(0, None))[1] for m in months]
+        row, priced = got[loan_id], [r for r in monthly if r is not None]
+        changes = sum(a != b for a, b in zip(monthly, monthly[1:], strict=False) if a is not None and b is not None)
+        assert (row.priced_months, row.changes, row.last_rate) == (len(priced), changes, monthly[-1])
+        assert row.interest == pytest.approx(sum(principal * float(r) / 1200 for r in priced))
