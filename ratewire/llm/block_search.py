@@ -18,23 +18,11 @@ from pyspark.sql.window import Window
 Index = Callable[[pa.Array, pa.Array], Callable[[pa.Array, pa.Array], tuple[list, list, list]]]
 
 
-def search_blocks(
-    candidates: DataFrame, queries: DataFrame, build: Index, k: int, rows: int
-) -> DataFrame:
-    """The ``k`` nearest candidates of each query, by what the index finds in each block.
+def found_in_blocks(both: DataFrame, build: Index) -> DataFrame:
+    """What the index of each block finds for the queries sent there: query_id, id, distance.
 
-    Both tables have columns id and value; a query never finds the candidate with its own id.
-    Returns query_id, rank, id, distance, nearest first and ties by smaller id. Without
-    candidates or queries the result is empty.
+    ``both`` holds candidates (asks 0) and queries (asks 1) with columns block, asks, id, value.
     """
-    blocks = -(-candidates.count() // rows)
-    if not blocks:
-        return candidates.sparkSession.createDataFrame([], "query_id long, rank int, id long, distance double")
-    both = candidates.select(
-        F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.lit(0).alias("asks"), "id", "value"
-    ).union(
-        queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(1), "id", "value")
-    )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held, find = None, [], None
@@ -63,10 +51,31 @@ def search_blocks(
                     )
                 start = end
 
-    found = (
+    return (
         both.repartition("block").sortWithinPartitions("block", "asks", "id")
         .mapInArrow(search, "query_id long, id long, distance double")
     )
+
+
+def search_blocks(
+    candidates: DataFrame, queries: DataFrame, build: Index, k: int, rows: int
+) -> DataFrame:
+    """The ``k`` nearest candidates of each query, by what the index finds in each block.
+
+    Both tables have columns id and value; a query never finds the candidate with its own id.
+    Returns query_id, rank, id, distance, nearest first and ties by smaller id. Without
+    candidates or queries the result is empty.
+    """
+    blocks = -(-candidates.count() // rows)
+    if not blocks:
+        return candidates.sparkSession.createDataFrame([], "query_id long, rank int, id long, distance double")
+    both = candidates.select(
+        F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.lit(0).alias("asks"), "id", "value"
+    ).union(
+        queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(1), "id", "value")
+    )
+
+    found = found_in_blocks(both, build)
     nearest = Window.partitionBy("query_id").orderBy("distance", "id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select(
         "query_id", "rank", "id", "distance"

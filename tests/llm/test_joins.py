@@ -99,7 +99,7 @@ def test_hash_forest_finds_most_neighbours(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(2000, None), (2001, [0.0] * 24), (2020, [float("nan")] * 24), (2040, [None] * 24)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    got = hash_forest.nearest_vectors(table, table.where("vec_id % 20 = 0"), k=10, enough=3000, rows=800).collect()
+    got = hash_forest.nearest_vectors(table, table.where("vec_id % 20 = 0"), k=10, rows=800).collect()
     assert {r.query_id for r in got} == set(range(0, 1500, 20))
     hits = 0
     for q in range(0, 1500, 20):
@@ -111,6 +111,39 @@ def test_hash_forest_finds_most_neighbours(spark):
     assert hits / 750 > 0.9
 
 
+def test_hash_forest_looks_at_few_of_many_clusters(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.normal(size=(60, 24)), 50, axis=0) + rng.normal(size=(3000, 24)) * 0.2
+    vectors[:1000:2] = vectors[0]  # one vector many times
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, value array<double>")
+    queries = table.where("id % 20 = 0")
+    got = hash_forest.nearest_vectors(table, queries, k=10, rows=100, id_col="id", vector_col="value").collect()
+    hits = 0
+    for q in range(0, 3000, 20):
+        scores = (vectors * vectors[q]).sum(1)
+        scores[q] = -np.inf
+        found = [(r.vec_id, r.score) for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q]
+        assert len(found) == 10 and found == sorted(found, key=lambda r: (-r[1], r[0]))
+        hits += len({i for i, _ in found} & set(np.lexsort((np.arange(3000), -scores))[:10].tolist()))
+    assert hits / 1500 > 0.9
+
+    planes = hash_forest.Hyperplanes(float(np.sqrt((vectors**2).sum(1).max())), vectors, 8)
+    rows, asked = planes.add_hashes(table, asks=False).cache(), planes.add_hashes(queries, asks=True).cache()
+    enough = hash_forest.measured_need(rows, asked.where("id > 1000"), 10, 0.95)
+    ends = hash_forest.query_nodes(rows, asked.where("id > 1000"), 8, enough)
+    looked_at = ends.groupBy("id").sum("rows").agg({"sum(rows)": "avg"}).first()[0]
+    assert looked_at < 3000 / 3  # even if no tree met the same row twice
+
+
+def test_hash_forest_of_few_vectors(spark):
+    table = spark.createDataFrame([(20, [1.0, 0.0]), (21, [0.5, 0.0]), (40, [0.0, 2.0])], "vec_id long, embedding array<double>")
+    got = hash_forest.nearest_vectors(table, table.where("vec_id % 20 = 0")).collect()
+    assert sorted(map(tuple, got)) == [(20, 1, 21, 0.5), (20, 2, 40, 0.0), (40, 1, 20, 0.0), (40, 2, 21, 0.0)]
+    assert not hash_forest.nearest_vectors(table.where("vec_id = 20"), table.where("vec_id = 20")).collect()
+    assert not hash_forest.nearest_vectors(table, table.where("false")).collect()
+    assert not hash_forest.nearest_vectors(table.where("false"), table).collect()
+
+
 def test_archives_give_back_every_page(spark):
     page = "<p>é</p>\r\n\r\n" * 200
     rows = [(1, "http://a/ b", page), (2, None, page), (3, "http://c/", page), (4, "http://d/", "small"), (5, "http://e/", "small"), (6, "u", None)]
