@@ -65,7 +65,8 @@ def against_all(anchors: DataFrame, rows: DataFrame, find: Callable, anchor_bloc
     down = max(1, -(-rows.count() // row_block))
 
     def cells(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias(own)
+        # Both sides need the same types, as a long and an int go to different tasks.
+        block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias(own)
         columns = [F.col(c).alias(c) for c in table.columns]  # new ones, as both sides stem from one table
         return table.select(*columns, block, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 

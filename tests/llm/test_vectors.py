@@ -33,6 +33,21 @@ def test_hard_negatives_equal_plain_search(spark, size):
     assert not hard_negatives.mine_hard_negatives(table.where("false"), F.lit(True)).collect()
 
 
+def test_blocks_meet_in_whichever_task_they_are(spark):
+    rng = np.random.default_rng(12)
+    rows = [(i, rng.normal(size=6).astype(np.float32).tolist(), int(rng.integers(3))) for i in range(300)]
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # else so few rows all come to one task
+    try:
+        found = hard_negatives.mine_hard_negatives(
+            spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 50 == 0, anchor_block=3, row_block=100
+        ).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sorted(map(tuple, found)) == plain_hard_negatives(rows, range(0, 300, 50))
+
+
 def test_rows_share_a_multiplication_exactly():
     rng = np.random.default_rng(9)
     for low, high in ((-3, 3), (-200, 150), (5, 9), (-9, -5), (0, 1), (-(2**25), 2**25)):
