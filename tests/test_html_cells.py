@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 from ratewire.operators import extract as X
+from ratewire.sources import html_cells
 from ratewire.sources.html_cells import scan_cells
 
 
@@ -49,3 +52,13 @@ def test_spark_wrapper_matches_scanner(spark):
     got = sorted(tuple(r) for r in X.html_cells(df).collect())
     want = sorted((k, *c) for k, h in pages for c in scan_cells(h))
     assert got == want
+
+
+def test_cells_of_many_pages_are_handed_on_in_parts(monkeypatch):
+    pages = {str(i): f"<table><tr><td>{i}<td colspan=3>b</table>" for i in range(100)}
+    monkeypatch.setattr(html_cells, "TOGETHER", 400)
+    batch = pa.RecordBatch.from_pydict({"k": list(pages), "html": list(pages.values())})
+    parts = list(html_cells.cells_from_batches("k", pa.string())(iter([batch])))
+    assert max(part.num_rows for part in parts) <= 22
+    got = [tuple(row.values()) for part in parts for row in part.to_pylist()]
+    assert got == [(k, *cell) for k, html in pages.items() for cell in html_cells.scan_cells(html)]
