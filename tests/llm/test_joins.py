@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratewire.llm import archive, hamming_search, hash_forest, shingle_join
 
@@ -168,3 +169,10 @@ def test_a_changed_payload_is_noticed():
     assert archive.parse_record(archive.record_bytes(row | {"payload_digest": digest}))["payload"] == "text"
     with pytest.raises(ValueError, match="page 1 is damaged"):
         archive.parse_record(archive.record_bytes(row | {"payload_digest": digest, "html": "texT"}))
+
+
+def test_few_rows_leave_the_tasks_for_a_sample(spark):
+    table = spark.range(0, 20_000, numPartitions=8).withColumn("value", F.array(F.lit(1.0)))
+    assert 100 <= hash_forest.first_places(table, 100).count() < 400
+    assert hash_forest.few_of(table, 100) == table.orderBy(F.xxhash64("id"), "id").limit(100).collect()
+    assert len(hash_forest.few_of(table.limit(50), 100)) == 50
