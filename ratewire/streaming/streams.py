@@ -66,12 +66,10 @@ def drain(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run a stream until every available file is processed, then stop."""
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(handle)
         .trigger(availableNow=True)
         .start()
@@ -103,11 +101,7 @@ FETCH_HEALTH_SCHEMA = T.StructType(
 
 
 def fetch_health_updates(snapshots: DataFrame) -> DataFrame:
-    """Hourly fetch and failure counts per publisher, as a streaming aggregate.
-
-    No watermark: every snapshot counts however late it arrives, so the state holds one
-    row per publisher and hour seen (small and bounded by time, not by fetch volume).
-    """
+    """Hourly fetch and failure counts per publisher."""
     return snapshots.groupBy("source_id", utc_hour_start("fetched_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("fetches"),
         F.sum((F.col("http_status") != 200).cast("long")).alias("failed"),
@@ -115,19 +109,25 @@ def fetch_health_updates(snapshots: DataFrame) -> DataFrame:
 
 
 def run_fetch_health(spark: SparkSession, source_folder: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Maintain hourly fetch health over the snapshot stream; returns the current result."""
-    updates = fetch_health_updates(snapshot_stream(spark, source_folder, files_per_batch))
-    drain(updates, lambda df, bid: write_batch(df, bid, out), checkpoint, output_mode="update")
+    """Maintain hourly fetch health over the snapshot stream; returns the current result.
+
+    Each micro-batch adds its own counts, so every snapshot counts however late it arrives, and no
+    batch has to load and save the counts of all hours before it.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(fetch_health_updates(batch), batch_id, out)
+
+    drain(snapshot_stream(spark, source_folder, files_per_batch), handle, checkpoint)
     return current_fetch_health(spark, out)
 
 
 def current_fetch_health(spark: SparkSession, out: str) -> DataFrame:
-    """Latest counts per publisher and hour: the newest batch's update of each key."""
+    """Counts per publisher and hour: the sums over all batches."""
     log = read_changelog(spark, out, FETCH_HEALTH_SCHEMA)
-    latest = log.groupBy("source_id", "window_start").agg(
-        F.max_by(F.struct("fetches", "failed"), "batch_id").alias("v")
+    return log.groupBy("source_id", "window_start").agg(
+        F.sum("fetches").alias("fetches"), F.sum("failed").alias("failed")
     )
-    return latest.select("source_id", "window_start", "v.fetches", "v.failed")
 
 
 # -- newest valid month per publisher ------------------------------------------------------------

@@ -35,6 +35,15 @@ def test_fetch_health(spark, snaps, tmp_path):
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
 
 
+def test_fetch_health_adds_up_batches_without_state(spark, snaps, tmp_path):
+    folders = [str(tmp_path / name) for name in ("in", "out", "ck")]
+    for _ in range(2):  # the same hours twice, the second time late
+        snaps.coalesce(1).write.mode("append").parquet(folders[0])
+        got = S.run_fetch_health(spark, *folders)
+    assert spark_rows(got) == spark_rows(S.fetch_health_updates(snaps.union(snaps)).select(*got.columns))
+    assert not (tmp_path / "ck" / "state").exists()
+
+
 def test_high_water_marks(spark, snaps, tmp_path):
     src = split_by_time(spark, snaps, str(tmp_path / "in"))
     got = S.run_high_water_marks(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), files_per_batch=2)
