@@ -12,6 +12,7 @@ import heapq
 import math
 import zlib
 from collections.abc import Iterator
+from itertools import filterfalse
 from string import ascii_letters
 
 import numpy as np
@@ -69,11 +70,10 @@ def cut_into_pieces(
         def add_new(words: list[str]) -> None:
             """Encode the other words that the table lacks together: for one word, much of a
             call's time goes into the call itself."""
-            new = list({
-                w for w in words
-                if w not in table and not (direct and w.isascii() and w.isalpha())
-                and len(w) <= table.longest and BREAK not in w
-            })
+            new = [
+                w for w in set(filterfalse(table.__contains__, words))
+                if not (direct and w.isascii() and w.isalpha()) and len(w) <= table.longest and BREAK not in w
+            ]
             for first in range(0, len(new), TOGETHER):
                 some = new[first : first + TOGETHER]
                 joined = f" {BREAK} ".join([*some, ""])
