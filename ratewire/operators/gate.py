@@ -116,23 +116,26 @@ def fetch_day(fetched_at: str = "fetched_at") -> Column:
     return F.unix_date(utc_date(fetched_at))
 
 
-def replay_gate(considered: DataFrame, marks: DataFrame, default_base: int) -> DataFrame:
+def replay_gate(
+    considered: DataFrame, marks: DataFrame, default_base: int, keys: Sequence[str] = ("source_id",)
+) -> DataFrame:
     """Accept exactly the snapshots one run per snapshot, in fetch order, would have loaded.
 
     ``considered``: snapshot_id, source_id, fetched_at, period (one row per snapshot that
     gives rows to the target).  A snapshot is accepted when its period is strictly above
     the publisher's mark and above every period of earlier considered snapshots, so
-    repeats of a loaded month, corrections and late re-crawls are refused.
+    repeats of a loaded month, corrections and late re-crawls are refused.  ``keys`` tell what has a
+    mark of its own, such as a publisher's part in each of several targets.
     """
-    ranked = prior_max(considered, ["source_id"], ["fetched_at", "snapshot_id"], "period", fetch_day())
+    ranked = prior_max(considered, keys, ["fetched_at", "snapshot_id"], "period", fetch_day())
     # Marks join last, where no later step needs a partitioning: adaptive execution
     # broadcasts the per-publisher marks when their measured size allows, or splits a
     # dominant publisher's rows in a shuffle join.
-    ranked = ranked.join(marks.select("source_id", "mark"), "source_id", "left")
+    ranked = ranked.join(marks.select(*keys, "mark"), list(keys), "left")
     bar = F.greatest(mark_for(marks, default_base), F.col("prior"))
     return ranked.select(
         "snapshot_id",
-        "source_id",
+        *keys,
         "fetched_at",
         "period",
         F.coalesce(F.col("period") > bar, F.lit(False)).alias("accepted"),

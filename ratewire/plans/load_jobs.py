@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ratewire.operators import gate as G
 from ratewire.operators import profile as P
+from ratewire.operators import rates as R
 from ratewire.operators.extract import BODY
 from ratewire.operators.extract import for_snapshots
 from ratewire.plans.audit_queries import notifications, run_outbox_rows
@@ -79,17 +80,20 @@ def considered_snapshots(b: Bulletins, target: str) -> DataFrame:
 
 
 def replay_verdicts(
-    b: Bulletins, sources: DataFrame, stored: dict[str, DataFrame], default_base: int
+    considered: dict[str, DataFrame], sources: DataFrame, stored: dict[str, DataFrame], default_base: int
 ) -> DataFrame:
-    """replay_gate for both targets: target, snapshot_id, source_id, period, accepted."""
-    parts = []
-    for target in ("max", "other"):
-        marks = G.high_water_marks(sources, stored[target], target, default_base, every_publisher=True)
-        verdict = G.replay_gate(considered_snapshots(b, target), marks, default_base)
-        parts.append(
-            verdict.select(F.lit(target).alias("target"), "snapshot_id", "source_id", "period", "accepted")
-        )
-    return parts[0].unionByName(parts[1])
+    """replay_gate of each target's considered snapshots: target, snapshot_id, source_id, period, accepted.
+
+    The targets go through one gate together, which takes half the stages of a gate for each.
+    """
+    marks = [
+        G.high_water_marks(sources, rows, target, default_base, every_publisher=True) for target, rows in stored.items()
+    ]
+    pages = [rows.withColumn("target", F.lit(target)) for target, rows in considered.items()]
+    verdicts = G.replay_gate(
+        reduce(DataFrame.unionByName, pages), reduce(DataFrame.unionByName, marks), default_base, ("source_id", "target")
+    )
+    return verdicts.select("target", "snapshot_id", "source_id", "period", "accepted")
 
 
 def replay_gate(
@@ -101,7 +105,8 @@ def replay_gate(
         "max": read_table(spark, tables_dir, "loaded_max_rates"),
         "other": read_table(spark, tables_dir, "loaded_other_rates"),
     }
-    return replay_verdicts(b, read_table(spark, tables_dir, "rate_sources"), stored, default_base)
+    considered = {target: considered_snapshots(b, target) for target in stored}
+    return replay_verdicts(considered, read_table(spark, tables_dir, "rate_sources"), stored, default_base)
 
 
 # -- appends -------------------------------------------------------------------------------
@@ -243,10 +248,10 @@ def _append_target(rows: DataFrame, path: str, target: str, name: str | None = N
     new target gets the inferred types, widened to those of the declared schema.  No rows create
     no target.
     """
-    if rows.isEmpty():
-        return 0
     types = None
     if not TG.target_exists(rows.sparkSession, path):
+        if rows.isEmpty():
+            return 0
         inferred = dict(inferred_types(rows, TARGET_TABLE_NAMES[target]))
         types = [(f.name, P.wider_type(inferred[f.name], TG.sql_type_of(f.dataType))) for f in TARGET_SCHEMAS[target].fields]
     out = create_and_load(rows, path, TARGET_TABLE_NAMES[target], types, name).first()
@@ -273,39 +278,56 @@ def plan_ingest(
 ) -> IngestPlan:
     """Extract, quarantine and gate a snapshot batch against the stored marks; write nothing.
 
-    The marks, gate verdicts, quarantine and outcome are checkpointed here, so appending
-    afterwards cannot change what was decided.
+    All results are checkpointed here, so appending afterwards cannot change what was decided.  The
+    gate needs only to know which pages give rows; the rows are built for the accepted ones alone.
     """
     started = spark.sql("SELECT current_timestamp() AS t").first()["t"]
-    b = Bulletins(snapshots, reuse_results=True)
+    b = Bulletins(snapshots)
     stored = {"max": _stored(spark, warehouse.max_rates, "max"), "other": _stored(spark, warehouse.other_rates, "other")}
-    rejects = materialize(b.rejects())
-    verdicts = materialize(replay_verdicts(b, sources, stored, default_base))
-    accepted = verdicts.where("accepted").select("target", "snapshot_id")
-    seg = b.segment_rates().join(accepted.where(F.col("target") == "max").drop("target"), "snapshot_id", "left_semi")
-    oth = b.other_rates().join(accepted.where(F.col("target") == "other").drop("target"), "snapshot_id", "left_semi")
-    seg_counts = seg.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("segment_rows"))
-    oth_counts = oth.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("other_rows"))
-    periods = for_snapshots(b.periods.select(BODY, "period"), b.page_bodies.select("snapshot_id", BODY))
-    outcome = (
-        snapshots.select("snapshot_id", "source_id")
-        .join(rejects.select("snapshot_id", F.lit(True).alias("rejected")), "snapshot_id", "left")
-        .join(periods, "snapshot_id", "left")
-        .join(seg_counts, "snapshot_id", "left")
-        .join(oth_counts, "snapshot_id", "left")
-        .select(
-            "snapshot_id",
-            "source_id",
-            F.when(F.col("rejected").isNull(), F.col("period")).alias("period"),
-            F.when(F.col("rejected"), F.lit("rejected"))
-            .when(F.coalesce("segment_rows", "other_rows").isNotNull(), F.lit("loaded"))
-            .otherwise(F.lit("refused"))
-            .alias("outcome"),
-            F.coalesce("segment_rows", F.lit(0)).cast("long").alias("segment_rows"),
-            F.coalesce("other_rows", F.lit(0)).cast("long").alias("other_rows"),
-        )
+    fetches = materialize(b.fetches())
+    pages = fetches.select("snapshot_id", "source_id", "fetched_at", "period", "has_segments", "has_others")
+    considered = {
+        target: pages.where(gives).drop("has_segments", "has_others")
+        for target, gives in (("max", "has_segments"), ("other", "has_others"))
+    }
+    accepted = materialize(
+        replay_verdicts(considered, sources, stored, default_base).where("accepted")
+        .join(fetches.select("snapshot_id", BODY), "snapshot_id")
+        .select("target", "snapshot_id", "source_id", "period", BODY)
+    )
+
+    def records_for(target: str) -> tuple[DataFrame, DataFrame]:
+        loading = accepted.where(F.col("target") == target).drop("target")
+        return loading, R.summary_records(b.summaries.join(loading.select(BODY), BODY, "left_semi"))
+
+    loading, records = records_for("max")
+    seg = materialize(for_snapshots(R.segment_join(R.numeric_rows(R.record_slice(records, b.layout))), loading).select(
+        "source_id", "snapshot_id", "segment", "max_rate", "ref_rate", "period"
+    ))
+    loading, records = records_for("other")
+    pairs = R.label_value_pairs(R.keyword_tokens(records, b.layout))
+    oth = materialize(for_snapshots(R.other_rate_rows(pairs, b.layout), loading).select(
+        "source_id", "snapshot_id", "label", "rate", "category", "period"
+    ))
+    counts = (
+        seg.select("snapshot_id", F.lit(1).alias("segment"), F.lit(0).alias("other"))
+        .unionByName(oth.select("snapshot_id", F.lit(0).alias("segment"), F.lit(1).alias("other")))
+        .groupBy("snapshot_id").agg(F.sum("segment").alias("segment_rows"), F.sum("other").alias("other_rows"))
+    )
+    rejected = F.col("reason").isNotNull()
+    outcome = fetches.join(counts, "snapshot_id", "left").select(
+        "snapshot_id",
+        "source_id",
+        F.when(~rejected, F.col("period")).alias("period"),
+        F.when(rejected, F.lit("rejected"))
+        .when(F.col("segment_rows").isNotNull(), F.lit("loaded"))
+        .otherwise(F.lit("refused"))
+        .alias("outcome"),
+        F.coalesce("segment_rows", F.lit(0)).cast("long").alias("segment_rows"),
+        F.coalesce("other_rows", F.lit(0)).cast("long").alias("other_rows"),
     )
-    return IngestPlan(materialize(outcome), rejects, materialize(seg), materialize(oth), started)
+    rejects = fetches.where(rejected).select("snapshot_id", "source_id", "reason")
+    return IngestPlan(materialize(outcome), rejects, seg, oth, started)
 
 
 def apply_ingest(
@@ -405,10 +427,12 @@ def _record_run(
             "processed",
             F.col("processed").alias("loaded"),
         ))
+    loads = materialize(loads)  # also read for the notifications
     messages = spark.createDataFrame(list(enumerate(errors, start=1)), "seq int, message string")
     failed = ids.select(F.col("run_id").cast("long")).crossJoin(F.broadcast(messages))
     TG.append(loads, warehouse.run_loads, run.name)
-    TG.append(failed, warehouse.run_errors, run.name)
+    if errors or not TG.target_exists(spark, warehouse.run_errors):
+        TG.append(failed, warehouse.run_errors, run.name)
     if run.notify and TG.target_exists(spark, warehouse.outbox):
         queue_outbox(notifications(runs, loads, failed), warehouse.outbox, run.name)
     TG.append(runs, warehouse.ingest_runs, run.name)
@@ -523,7 +547,8 @@ def history_rebuild(
     """
     b = Bulletins(snapshots, reuse_results=True)
     empty = {t: spark.createDataFrame([], TARGET_SCHEMAS[t]) for t in ("max", "other")}
-    verdicts = materialize(replay_verdicts(b, sources, empty, default_base))
+    considered = {target: considered_snapshots(b, target) for target in empty}
+    verdicts = materialize(replay_verdicts(considered, sources, empty, default_base))
     acc = verdicts.where("accepted")
     seg = b.segment_rates().join(acc.where(F.col("target") == "max").select("snapshot_id"), "snapshot_id", "left_semi")
     oth = b.other_rates().join(acc.where(F.col("target") == "other").select("snapshot_id"), "snapshot_id", "left_semi")
